@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from kiln.functions import dates as D
 from kiln.operators import quality as Q
 from kiln.plans import checks as K
+from kiln.plans import intake as I
 from kiln.plans import reports as R
 from kiln.plans import silver as S
 from kiln.plans.gold import Warehouse
-from kiln.sources.raw import read_all_raw, read_raw
-from kiln.sources.schemas import RAW_TABLES
+from kiln.sources.raw import raw_path, read_all_raw, read_raw
+from kiln.sources.schemas import EXTRACT_LINES, RAW_TABLES
 
 RUN_AS_OF = "2026-01-01 00:00:00"
 
@@ -327,3 +328,30 @@ def implausible_birthdates(spark: SparkSession, root: str, as_of: str = RUN_AS_O
 def contract_violations(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Violations per catalog rule across the star schema."""
     return K.contract_violations(warehouse(spark, root, as_of))
+
+
+# ---- landed order-line files -------------------------------------------------------
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(EXTRACT_LINES).parquet(raw_path(root, "sales_extract_lines"))
+
+
+def sales_extract_parse(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Accepted landed lines as typed raw sales rows."""
+    return I.sales_extract_parse(_lines(spark, root))
+
+
+def sales_extract_quarantine(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Malformed landed lines with a reason."""
+    return I.sales_extract_quarantine(_lines(spark, root))
+
+
+def late_extract_rows(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Accepted landed lines more than seven days older than their file."""
+    return I.late_extract_rows(_lines(spark, root))
+
+
+def replayed_extract_files(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Landed files that repeat an earlier file line for line."""
+    return I.replayed_extract_files(_lines(spark, root))
