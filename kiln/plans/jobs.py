@@ -13,16 +13,20 @@ bands all read it, so one run gives one answer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kiln.functions import dates as D
 from kiln.operators import quality as Q
 from kiln.plans import checks as K
 from kiln.plans import intake as I
+from kiln.plans import loads as L
 from kiln.plans import reports as R
 from kiln.plans import silver as S
 from kiln.plans.gold import Warehouse
 from kiln.sources.raw import raw_path, read_all_raw, read_raw
+from kiln.session import new_work_dir
 from kiln.sources.schemas import EXTRACT_LINES, RAW_TABLES
+from kiln.sources.storage import TableStore
 
 RUN_AS_OF = "2026-01-01 00:00:00"
 
@@ -355,3 +359,43 @@ def late_extract_rows(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) ->
 def replayed_extract_files(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Landed files that repeat an earlier file line for line."""
     return I.replayed_extract_files(_lines(spark, root))
+
+
+# ---- loads -------------------------------------------------------------------------
+
+
+def _store(spark: SparkSession, label: str) -> TableStore:
+    root = new_work_dir(spark, label)
+    return TableStore(spark, root, namespace_prefix=f"{label}_{root.rsplit('-', 1)[-1]}_")
+
+
+def silver_load(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Refresh the six cleansed tables from the raw tables; rows written per table."""
+    store = _store(spark, "silver_load")
+    report = L.load_silver(spark, read_all_raw(spark, root), store, as_of)
+    return report.select("table_name", "row_count")
+
+
+def gold_publish(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Load the cleansed tables, then publish both dimensions and the fact; rows per published table."""
+    store = _store(spark, "gold_publish")
+    L.load_silver(spark, read_all_raw(spark, root), store, as_of)
+    return L.publish_gold(spark, store, as_of).select("table_name", "row_count")
+
+
+def table_volumes(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Row counts of every cleansed and star-schema table after a load."""
+    store = _store(spark, "table_volumes")
+    silver = L.load_silver(spark, read_all_raw(spark, root), store, as_of)
+    gold = L.publish_gold(spark, store, as_of)
+    return silver.unionByName(gold).select("layer", "table_name", "row_count")
+
+
+def load_audit_history(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Run the cleansed load twice and return the append-only history of both runs' reports."""
+    store = _store(spark, "load_audit")
+    raw = read_all_raw(spark, root)
+    for run_id in (1, 2):
+        L.append_audit(store, run_id, L.load_silver(spark, raw, store, as_of))
+    history = L.read_audit(spark, store)
+    return history.select(F.col("run_id").cast("int"), "table_name", "row_count", F.col("seconds").cast("double"))

@@ -75,11 +75,15 @@ def silver_products(raw: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def silver_sales(raw: DataFrame, as_of: str, due_from: str = "sls_ship_dt") -> DataFrame:
+def silver_sales(
+    raw: DataFrame, as_of: str, due_from: str = "sls_ship_dt", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Every order line with aligned product key, parsed dates and repaired measures.
 
     By default the due date is parsed from the raw ship date, as the
     warehouse has always done; ``due_from="sls_due_dt"`` uses the raw due date.
+    ``keep`` names input columns carried through unchanged (lineage such as
+    the landed file and line number).
     """
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     return raw.select(
@@ -93,6 +97,7 @@ def silver_sales(raw: DataFrame, as_of: str, due_from: str = "sls_ship_dt") -> D
         q.alias("sls_quantity"),
         C.repaired_price(s, q, p).alias("sls_price"),
         load_time(as_of).alias("dwh_create_date"),
+        *keep,
     )
 
 
