@@ -399,3 +399,18 @@ def load_audit_history(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -
         L.append_audit(store, run_id, L.load_silver(spark, raw, store, as_of))
     history = L.read_audit(spark, store)
     return history.select(F.col("run_id").cast("int"), "table_name", "row_count", F.col("seconds").cast("double"))
+
+
+# ---- quality suites -------------------------------------------------------------------
+
+
+def silver_quality_suite(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Run the forty raw and cleansed-layer checks, store each one's rows, and summarise them."""
+    out = new_work_dir(spark, "silver_checks")
+    return K.run_suite(spark, K.silver_checks(warehouse(spark, root, as_of)), "silver", out)
+
+
+def gold_quality_suite(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Run the thirteen star-schema checks, store each one's rows, and summarise them."""
+    out = new_work_dir(spark, "gold_checks")
+    return K.run_suite(spark, K.gold_checks(warehouse(spark, root, as_of)), "gold", out)
