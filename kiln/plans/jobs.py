@@ -23,7 +23,7 @@ from kiln.plans import loads as L
 from kiln.plans import reports as R
 from kiln.plans import silver as S
 from kiln.plans.gold import Warehouse
-from kiln.sources.raw import raw_path, read_all_raw, read_raw
+from kiln.sources.raw import raw_path, read_all_raw, read_raw, spread
 from kiln.session import new_work_dir
 from kiln.sources.schemas import EXTRACT_LINES, RAW_TABLES
 from kiln.sources.storage import TableStore
@@ -338,7 +338,7 @@ def contract_violations(spark: SparkSession, root: str, as_of: str = RUN_AS_OF)
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(EXTRACT_LINES).parquet(raw_path(root, "sales_extract_lines"))
+    return spread(spark.read.schema(EXTRACT_LINES).parquet(raw_path(root, "sales_extract_lines")))
 
 
 def sales_extract_parse(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:

@@ -21,9 +21,41 @@ def raw_path(root: str, table: str) -> str:
     return os.path.join(root, f"{table}.parquet")
 
 
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def input_bytes(spark: SparkSession, df: DataFrame) -> int:
+    """Total size of the files a file-based DataFrame reads."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Hash-repartition a scan that Spark could not split across the available cores.
+
+    A delivery of one large file with one row group is read by one task, and
+    every narrow step after it (parsing, cleansing, broadcast joins) runs on
+    one core. When the scan has fewer partitions than the session's default
+    parallelism and at least ``min_bytes`` of input, rows are spread by a hash
+    of all their columns (deterministic, so a retried task sees the same
+    rows). A cluster reading many files already has more partitions than
+    cores and is left untouched, as are small lookups.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target or input_bytes(spark, df) < min_bytes:
+        return df
+    return df.repartition(target, F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
 def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One raw table stored as ``<root>/<table>.parquet``, read with its declared schema."""
-    return spark.read.schema(RAW[table]).parquet(raw_path(root, table))
+    return spread(spark.read.schema(RAW[table]).parquet(raw_path(root, table)))
 
 
 def read_all_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
