@@ -184,11 +184,6 @@ def orphan_sales(fact: DataFrame, key: str) -> DataFrame:
     return fact.filter(F.col(key).isNull()).select(*FACT_COLUMNS)
 
 
-def orphan_sales_by_anti_join(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Fact lines whose key is absent from the dimension, written as an anti join."""
-    return unmatched(fact, F.col(key), dim, F.col(key))
-
-
 def product_category_orphans(silver_products: DataFrame, silver_categories: DataFrame) -> DataFrame:
     current = current_products(silver_products)
     missing = unmatched(current, C.match_key("cat_id"), silver_categories, C.match_key("id"))
