@@ -78,3 +78,14 @@ def column_types(ddl: str) -> dict[str, str]:
     """Column name to SQL type of a flat DDL column list."""
     pairs = (part.strip().split(" ", 1) for part in ddl.split(","))
     return {name: typ.strip() for name, typ in pairs}
+
+
+def conform(df, ddl: str):
+    """Select the columns of ``ddl`` in its order, each cast to its declared type.
+
+    Used before writing a table so its files carry exactly the declared
+    schema (for example, ids that are integers upstream become text).
+    """
+    from pyspark.sql import functions as F
+
+    return df.select(*[F.col(name).cast(sql_type).alias(name) for name, sql_type in column_types(ddl).items()])

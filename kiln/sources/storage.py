@@ -47,6 +47,21 @@ class TableStore:
         location = f"{self.root}/{layer}/_namespace"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace(layer)}` LOCATION '{location}'")
 
+    def define_tables(self, layer: str, schemas: dict[str, str]) -> list[str]:
+        """Create the layer and, for each absent table, an empty table with its declared schema.
+
+        Repeatable: existing tables are left as they are and nothing is
+        dropped. Returns the names of the tables created by this call.
+        """
+        self.ensure_layer(layer)
+        created = []
+        for table, ddl in schemas.items():
+            if self.exists(layer, table):
+                continue
+            self.replace(layer, table, self.spark.createDataFrame([], ddl), version="v-initial")
+            created.append(table)
+        return created
+
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"`{self.namespace(layer)}`.`{table}`")
 

@@ -98,3 +98,14 @@ def test_bronze_load_counts_rejected_lines(spark, scratch, data_dir):
     assert report["erp_loc_a101"].rows_rejected == 1
     loc = read_raw(spark, os.path.join(data_dir, "sf0.001"), "erp_loc_a101").count()
     assert report["erp_loc_a101"].row_count == loc + 1
+
+
+def test_define_tables_is_repeatable(spark, scratch):
+    from kiln.sources.schemas import GOLD, SILVER
+
+    store = _store(spark, scratch, "define")
+    assert sorted(store.define_tables("silver", SILVER)) == sorted(SILVER)
+    assert store.define_tables("silver", SILVER) == []
+    assert store.define_tables("gold", GOLD) == list(GOLD)
+    assert store.read("gold", "fact_sales").columns[:3] == ["order_number", "customer_key", "product_key"]
+    assert store.read("silver", "crm_cust_info").count() == 0
