@@ -130,6 +130,11 @@ def erp_duplicate_keys(silver_demographics: DataFrame, silver_locations: DataFra
     return per("demographics", silver_demographics).unionByName(per("locations", silver_locations))
 
 
+def order_line_duplicates(raw_sales: DataFrame) -> DataFrame:
+    """Raw order lines that repeat exactly (NULL equal to NULL), with the number of copies."""
+    return Q.duplicate_keys(raw_sales, RAW_SALES_COLUMNS, "copies")
+
+
 def product_start_ties(raw_products: DataFrame) -> DataFrame:
     counted = raw_products.groupBy(C.match_key("prd_key").alias("_k"), "prd_start_dt").agg(
         F.min("prd_key").alias("prd_key"), F.count(F.lit(1)).alias("versions")

@@ -414,3 +414,16 @@ def gold_quality_suite(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -
     """Run the thirteen star-schema checks, store each one's rows, and summarise them."""
     out = new_work_dir(spark, "gold_checks")
     return K.run_suite(spark, K.gold_checks(warehouse(spark, root, as_of)), "gold", out)
+
+
+# ---- further reports ---------------------------------------------------------------
+
+
+def order_line_duplicates(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Raw order lines that repeat exactly, with their copy counts."""
+    return K.order_line_duplicates(read_raw(spark, root, "crm_sales_details"))
+
+
+def product_cost_changes(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Unit-cost changes between consecutive product versions."""
+    return R.product_cost_changes(read_raw(spark, root, "crm_prd_info"))
