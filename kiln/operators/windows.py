@@ -4,6 +4,16 @@
 of a struct whose fields encode the ordering, so Spark combines partial minima
 on the map side before the shuffle. A key that holds a third of all rows then
 costs one partial row per map task instead of one huge sort in one task.
+
+``shift_in_group`` (``lead``/``lag`` within a group) does not window over the
+group key either. Rows are range-partitioned and sorted on (group, order), so
+Spark's sampled bounds cut a hot group across several partitions; the shift
+runs inside each (partition, group) slice, and the one row per slice whose
+neighbour sits in another partition takes it from a table holding the first
+and last row of each partition (one row per partition, so its size is
+bounded by the partition count, not the data). The sorted copy is
+checkpointed, so slices and edge rows come from the same materialised rows
+even if a stage is recomputed.
 """
 
 from __future__ import annotations
@@ -13,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.session import shared_dir
+
 
 def _descending_key(c: Column, dtype: str) -> Column:
     """An ascending-sortable stand-in for ``c DESC NULLS LAST`` on numbers and dates."""
@@ -47,6 +59,52 @@ def keep_latest(
     )
 
 
+def shift_in_group(
+    df: DataFrame,
+    group: Column,
+    order_by: Sequence[Column],
+    value: Column,
+    name: str,
+    step: int,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: ``value`` of the next (``step=1``) or previous (``step=-1``) row of the group.
+
+    Equal to ``F.lead(value)`` / ``F.lag(value)`` over
+    ``Window.partitionBy(group).orderBy(*order_by)``; NULL group keys form one
+    group. The first (lag) or last (lead) row of a group gets NULL.
+    """
+    if step not in (1, -1):
+        raise ValueError(f"step must be 1 or -1, not {step!r}")
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col("_g").asc_nulls_first(), *order_by]
+    tagged = (
+        df.withColumn("_g", group)
+        .withColumn("_v", value)
+        .repartitionByRange(n, *sort)
+        .sortWithinPartitions(*sort)
+        .withColumn("_p", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    slice_w = Window.partitionBy("_p", "_g").orderBy("_pos")
+    shift = F.lead if step == 1 else F.lag
+    edge_row = F.min_by if step == 1 else F.max_by
+    # First (for lead) or last (for lag) row of every non-empty partition, and
+    # for each partition the edge row of its neighbour partition.
+    edges = tagged.groupBy("_p").agg(edge_row(F.struct("_g", "_v"), F.col("_pos")).alias("_e"))
+    neighbour = edges.select("_p", shift("_e").over(Window.orderBy("_p")).alias("_ne"))
+    sliced = tagged.withColumn("_in", shift("_v").over(slice_w)).withColumn(
+        "_at_edge", shift(F.lit(True)).over(slice_w).isNull()
+    )
+    joined = sliced.join(F.broadcast(neighbour), "_p", "left")
+    crosses = F.col("_at_edge") & F.col("_ne").isNotNull() & F.col("_ne._g").eqNullSafe(F.col("_g"))
+    result = F.when(crosses, F.col("_ne._v")).otherwise(F.col("_in"))
+    return joined.withColumn(name, result).select(*df.columns, name)
+
+
 def close_ranges(
     df: DataFrame,
     partition_by: Column,
@@ -58,8 +116,8 @@ def close_ranges(
 
     Rows are ordered by ``order_by`` within ``partition_by``. Equal starts make
     the earlier row end the day before it starts, which downstream checks
-    report. Groups are the versions of one product, so each window partition
-    is small; the shuffle is by the group key.
+    report. A group with very many versions is spread over several tasks
+    (see ``shift_in_group``).
     """
-    w = Window.partitionBy(partition_by).orderBy(*order_by)
-    return df.withColumn(end_name, F.date_sub(F.lead(F.col(start)).over(w).cast("date"), 1))
+    shifted = shift_in_group(df, partition_by, order_by, F.col(start), "_next_start", 1)
+    return shifted.withColumn(end_name, F.date_sub(F.col("_next_start").cast("date"), 1)).drop("_next_start")
