@@ -13,7 +13,8 @@ neighbour sits in another partition takes it from a table holding the first
 and last row of each partition (one row per partition, so its size is
 bounded by the partition count, not the data). The sorted copy is
 checkpointed, so slices and edge rows come from the same materialised rows
-even if a stage is recomputed.
+even if a stage is recomputed. An input counted under ``SINGLE_TASK_ROWS``
+rows (so no group can outgrow one task's sort) takes a plain window instead.
 """
 
 from __future__ import annotations
@@ -23,8 +24,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.operators.joins import at_most_rows
 from kiln.session import shared_dir
 
+SINGLE_TASK_ROWS = 1_000_000
+
 
 def _descending_key(c: Column, dtype: str) -> Column:
     """An ascending-sortable stand-in for ``c DESC NULLS LAST`` on numbers and dates."""
@@ -67,6 +71,7 @@ def shift_in_group(
     name: str,
     step: int,
     partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``name``: ``value`` of the next (``step=1``) or previous (``step=-1``) row of the group.
 
@@ -76,6 +81,9 @@ def shift_in_group(
     """
     if step not in (1, -1):
         raise ValueError(f"step must be 1 or -1, not {step!r}")
+    shift = F.lead if step == 1 else F.lag
+    if at_most_rows(df, single_task_rows):
+        return df.withColumn(name, shift(value).over(Window.partitionBy(group).orderBy(*order_by)))
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -90,7 +98,6 @@ def shift_in_group(
         .checkpoint(eager=True)
     )
     slice_w = Window.partitionBy("_p", "_g").orderBy("_pos")
-    shift = F.lead if step == 1 else F.lag
     edge_row = F.min_by if step == 1 else F.max_by
     # First (for lead) or last (for lag) row of every non-empty partition, and
     # for each partition the edge row of its neighbour partition.
@@ -111,6 +118,7 @@ def close_ranges(
     start: str,
     order_by: Sequence[Column],
     end_name: str,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Give each row an end date one day before the next row's start in its group; the last stays open.
 
@@ -119,5 +127,7 @@ def close_ranges(
     report. A group with very many versions is spread over several tasks
     (see ``shift_in_group``).
     """
-    shifted = shift_in_group(df, partition_by, order_by, F.col(start), "_next_start", 1)
+    shifted = shift_in_group(
+        df, partition_by, order_by, F.col(start), "_next_start", 1, single_task_rows=single_task_rows
+    )
     return shifted.withColumn(end_name, F.date_sub(F.col("_next_start").cast("date"), 1)).drop("_next_start")
