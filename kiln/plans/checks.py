@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ SILVER_SALES_COLUMNS = RAW_SALES_COLUMNS  # same names; the load time is dropped
 BIRTH_LOW = "1925-01-01"
 ORDER_DATE_LOW = 19000101
 ORDER_DATE_HIGH = 20300101
+SUITE_CONCURRENCY = 8
 
 
 # ---- raw and cleansed checks -------------------------------------------------
@@ -285,24 +287,21 @@ def run_suite(spark: SparkSession, checks: dict[str, DataFrame], layer: str, out
     """Store each check's rows as its own Parquet table and return one summary row per check.
 
     Each table is written once and counted from the written files, so a check
-    is computed once however large its input.
+    is computed once however large its input. Checks are independent, so up
+    to ``SUITE_CONCURRENCY`` of them are submitted as concurrent Spark jobs:
+    the many small checks fill the cores while a large one runs.
     """
-    rows = []
-    for name, df in checks.items():
+
+    def run(name: str) -> tuple:
         path = os.path.join(out_dir, layer, name)
         started = time.monotonic()
-        df.write.mode("overwrite").parquet(path)
+        checks[name].write.mode("overwrite").parquet(path)
         found = spark.read.parquet(path).count()
-        rows.append(
-            (
-                layer,
-                name,
-                "profile" if name.endswith(PROFILES) else "check",
-                int(found),
-                path,
-                round(time.monotonic() - started, 3),
-            )
-        )
+        kind = "profile" if name.endswith(PROFILES) else "check"
+        return (layer, name, kind, int(found), path, round(time.monotonic() - started, 3))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(SUITE_CONCURRENCY, len(checks)))) as pool:
+        rows = list(pool.map(run, checks))
     schema = "layer STRING, check_name STRING, kind STRING, rows_found BIGINT, stored_at STRING, seconds DOUBLE"
     return spark.createDataFrame(rows, schema)
 
