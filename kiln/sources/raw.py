@@ -42,15 +42,17 @@ def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     every narrow step after it (parsing, cleansing, broadcast joins) runs on
     one core. When the scan has fewer partitions than the session's default
     parallelism and at least ``min_bytes`` of input, rows are spread by a hash
-    of all their columns (deterministic, so a retried task sees the same
-    rows). A cluster reading many files already has more partitions than
+    of their row id. The id is the row's position in its file split, so a
+    retried task sends each row to the same place, and the key names no
+    column, so later projections still prune the scan to the columns a query
+    reads. A cluster reading many files already has more partitions than
     cores and is left untouched, as are small lookups.
     """
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target or input_bytes(spark, df) < min_bytes:
         return df
-    return df.repartition(target, F.xxhash64(*[F.col(c) for c in df.columns]))
+    return df.repartition(target, F.monotonically_increasing_id())
 
 
 def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
