@@ -71,7 +71,10 @@ def lookup_join(
 
     keyed = left.withColumn("_lk", left_key)
     hot = hot_keys(keyed, F.col("_lk"))
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    # The salt of a hot or NULL-key row comes from its input partition: the
+    # same on a retried task whatever the row order, and it names no other
+    # column, so projections after the join still prune the left scan.
+    row_hash = F.xxhash64(F.col("_lk"), F.spark_partition_id())
     spread = F.col("_lk").isNull()
     if hot:
         spread = spread | F.col("_lk").isin(hot)
