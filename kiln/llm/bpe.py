@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -24,6 +24,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kiln.llm.tables import read_table
 
@@ -32,13 +33,16 @@ WORD_STARTS = regex.compile(r" (?=\S)")
 SPACE_RUN = regex.compile(r" (?:\s|\Z)")
 
 #: Words whose ids a task remembers. Later words are encoded each time they occur; ids never depend on this.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 
 #: Pieces up to this many bytes are merged together in one array.
 SHORT = 64
 
 #: Characters of text whose words are held at once.
-STRETCH = 1 << 20
+STRETCH = 1 << 19
+
+#: Rows whose results are held at once.
+ROWS = 500
 
 NO_PAIR = 1 << 62
 PLACE = (1 << 32) - 1
@@ -248,6 +252,21 @@ def list_array(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows) if rows else np.empty(0, np.int32)))
 
 
+def with_column(df: DataFrame, source: str, out: str, kind: T.DataType, start: Callable[[], Callable[[pa.Array], pa.Array]]) -> DataFrame:
+    """Add column ``out`` computed from ``source`` a few rows at a time; ``start`` makes each task's function."""
+    kept = [c for c in df.columns if c != out]
+    schema = T.StructType([*df.select(*kept).schema.fields, T.StructField(out, kind)])
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = start()
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), function(part[source])], names=[*kept, out])
+
+    return df.mapInArrow(mapped, schema)
+
+
 def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add column ``ids`` (array of int): the tokens of column ``text``.
 
@@ -256,13 +275,11 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids")
     """
     vocabulary = df.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer))
 
-    @F.arrow_udf("array<int>")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def start() -> Callable[[pa.Array], pa.Array]:
         encoder = Encoder(vocabulary.value)
-        for texts in batches:
-            yield list_array(encoder.encode([t.as_py() or "" for t in texts]))
+        return lambda texts: list_array(encoder.encode([t or "" for t in texts.to_pylist()]))
 
-    return df.withColumn(ids, encoded(F.col(text)))
+    return with_column(df, text, ids, T.ArrayType(T.IntegerType()), start)
 
 
 def decode(df: DataFrame, tokenizer: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -273,14 +290,16 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "ids", text: str = "text")
     """
     vocabulary = df.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer))
 
-    @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def start() -> Callable[[pa.Array], pa.Array]:
         bytes_of = vocabulary.value.bytes_of.__getitem__
-        for rows in batches:
+
+        def decoded(rows: pa.Array) -> pa.Array:
             flat, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
-            yield pa.array([b"".join(map(bytes_of, flat[a:b].tolist())).decode("utf-8", "replace") for a, b in zip([0, *ends[:-1]], ends)], pa.string())
+            return pa.array([b"".join(map(bytes_of, flat[a:b].tolist())).decode("utf-8", "replace") for a, b in zip([0, *ends[:-1]], ends)], pa.string())
+
+        return decoded
 
-    return df.withColumn(text, decoded(F.col(ids)))
+    return with_column(df, ids, text, T.StringType(), start)
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
