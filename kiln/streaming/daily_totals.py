@@ -9,7 +9,7 @@ State is kept per (order date, event time, order number) under a watermark
 of ``max_late_days`` days on the event time, so it is evicted once no
 counting line can still arrive. The event time is the earlier of the order
 day and the landing day: a counting line is never older than its landing
-day minus ``max_late_days``, and files are processed in landing order, so
+day minus ``max_late_days``, and each run reads all new files at once, so
 the watermark never drops a line that the rule keeps, while an order date
 in the future cannot push the watermark ahead. Lines re-read after a
 replayed write are removed by ``dropDuplicatesWithinWatermark`` on
@@ -28,13 +28,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions import dates as D
 from kiln.sources.storage import path_exists
-from kiln.streaming.order_append import IntakeLayout
-
-APPENDED_FILES_SCHEMA = (
-    "file_name STRING, line_no INT, sls_ord_num STRING, sls_prd_key STRING, sls_cust_id STRING, "
-    "sls_order_dt DATE, sls_ship_dt DATE, sls_due_dt DATE, sls_sales INT, sls_quantity INT, sls_price INT, "
-    "dwh_create_date TIMESTAMP_NTZ, landed_at TIMESTAMP"
-)
+from kiln.streaming.order_append import APPENDED_SCHEMA, IntakeLayout
 
 
 def _log_path(layout: IntakeLayout) -> str:
@@ -55,14 +49,16 @@ def _write_log(path: str, df: DataFrame, batch_id: int) -> None:
     )
 
 
-def run_daily_totals(
-    spark: SparkSession, layout: IntakeLayout, max_late_days: int = 30, max_files_per_trigger: int = 64
-) -> None:
-    """Fold every appended file not yet seen into the daily totals, then stop."""
+def run_daily_totals(spark: SparkSession, layout: IntakeLayout, max_late_days: int = 30) -> None:
+    """Fold every appended file not yet seen into the daily totals, then stop.
+
+    A run reads all new files in one micro-batch. An append spreads its landing
+    days over all its part files, so a watermark that moved between them would
+    drop lines that count.
+    """
     lines = (
-        spark.readStream.schema(APPENDED_FILES_SCHEMA)
+        spark.readStream.schema(APPENDED_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(layout.appended)
     )
     landed_day = D.utc_date("landed_at")
