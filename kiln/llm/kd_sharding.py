@@ -13,6 +13,7 @@ by a hash of the row. No task sees all rows of a node.
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -45,6 +46,11 @@ def scaled(df: DataFrame, dimensions: list[str]) -> DataFrame:
     return df.withColumns(out)
 
 
+def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A table of one row for each node, made by Spark from a literal."""
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema.replace(' ', ': ').replace(',: ', ', ')}>>")))
+
+
 def along(dimensions: list[str]) -> Column:
     """A row's position in the dimension that its node is split by."""
     return F.element_at(F.array(*[F.col(f"at_{d}") for d in dimensions]), F.col("dimension") + 1)
@@ -61,19 +67,18 @@ def medians(points: DataFrame, dimensions: list[str]) -> DataFrame:
         r["node"]: {"dimension": -r["widest"]["order"], "cut": 0, "wanted": r["total"] / 2, "near": r["total"] * NEAR}
         for r in points.groupBy("node").agg(widest.alias("widest"), F.sum("weight").alias("total")).collect()
     }
-    table = lambda chosen: F.broadcast(points.sparkSession.createDataFrame([(k, nodes[k]["dimension"], nodes[k]["cut"]) for k in chosen], "node int, dimension int, cut long"))
+    table = lambda chosen: F.broadcast(small_table(points.sparkSession, [{"node": k, **nodes[k]} for k in chosen], "node int, dimension int, cut long, wanted double"))
     unsettled = list(nodes)
     for shift, bits in DIGITS:
         if not unsettled:
             break
-        inside = points.join(table(unsettled), "node").withColumn("at", along(dimensions))
+        inside = points.join(table(unsettled).drop("wanted"), "node").withColumn("at", along(dimensions))
         if shift + bits < 62:
             inside = inside.filter(F.shiftright("at", shift + bits) == F.shiftright("cut", shift + bits))
         digit = F.shiftright("at", shift).bitwiseAND(F.lit((1 << bits) - 1))
         sums = inside.groupBy("node", digit.alias("digit")).agg(F.sum("weight").alias("here"))
-        wanted = points.sparkSession.createDataFrame([(k, float(nodes[k]["wanted"])) for k in unsettled], "node int, wanted double")
         upto = F.sum("here").over(Window.partitionBy("node").orderBy("digit"))
-        crossing = sums.withColumn("upto", upto).join(F.broadcast(wanted), "node").filter("upto - here < wanted and wanted <= upto")
+        crossing = sums.withColumn("upto", upto).join(table(unsettled), "node").filter("upto - here < wanted and wanted <= upto")
         for r in crossing.collect():
             node = nodes[r["node"]]
             below, above = node["wanted"] - (r["upto"] - r["here"]), r["upto"] - node["wanted"]
@@ -82,7 +87,7 @@ def medians(points: DataFrame, dimensions: list[str]) -> DataFrame:
             if min(below, above) <= node["near"]:
                 node["cut"] += (above < below) << shift
                 unsettled.remove(r["node"])
-    return table(nodes)
+    return table(nodes).drop("wanted")
 
 
 def kd_shards(df: DataFrame, dimensions: list[str], weight: str, fingerprint: str, row: str, shards: int | None = None, target: int = 512 << 20) -> DataFrame:
