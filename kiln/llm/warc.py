@@ -8,11 +8,13 @@ number of steps what can be reached through successors; only that is a record.
 
 Archives are written by Spark's text writer with the record end as line
 separator, so an archive appears only when its task has succeeded. Each one
-holds a bounded number of records, and one task reads one archive.
+holds a bounded number of records, and one task reads one archive. They are
+written with gzip; both compressed and plain archives can be read.
 """
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,7 @@ from kiln.session import new_work_dir
 
 MARK = b"WARC/1.1\r\n"
 END = "\r\n\r\n"
+GZIP = b"\x1f\x8b"
 
 #: Most records in an archive file.
 RECORDS_PER_FILE = 1_000
@@ -72,7 +75,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.lit("\r\n"),
         F.when(revisit, "").otherwise(F.col("payload")),
     )
-    rows.select(record.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    rows.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
 def candidates(archive: bytes) -> tuple[np.ndarray, np.ndarray, list[tuple[dict[bytes, bytes], int, int]]]:
@@ -110,6 +113,7 @@ def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch["content"]:
             archive = content.as_py()
+            archive = gzip.decompress(archive) if archive.startswith(GZIP) else archive
             starts, after, found = candidates(archive)
             records = [found[i] for i in reachable(starts, after)]
             columns = [pa.array([(f.get(field) or b"").decode("utf-8", "replace") or None for f, _, _ in records], pa.string()) for field in FIELDS.values()]
