@@ -377,8 +377,8 @@ def silver_load(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataF
 
 
 def gold_publish(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
-    """Load the cleansed tables, then publish both dimensions and the fact; rows per published table."""
-    store = _store(spark, "gold_publish")
+    """Load the cleansed tables, then publish ``gold.dim_customers``, ``gold.dim_products`` and ``gold.fact_sales``; rows per table."""
+    store = TableStore(spark, new_work_dir(spark, "gold_publish"))
     L.load_silver(spark, read_all_raw(spark, root), store, as_of)
     return L.publish_gold(spark, store, as_of).select("table_name", "row_count")
 

@@ -77,22 +77,30 @@ class TableStore:
                 return r["data_type"]
         return None
 
-    def replace(self, layer: str, table: str, df: DataFrame, version: str | None = None) -> WriteResult:
-        """Write ``df`` as a new version of ``layer.table`` and repoint the table to it."""
-        self.ensure_layer(layer)
+    def write(self, layer: str, table: str, df: DataFrame, version: str | None = None) -> WriteResult:
+        """Write ``df`` as a new version of ``layer.table``, which readers don't see until ``publish``."""
         version = version or f"v-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{layer}/{table}/{version}"
         started = time.monotonic()
         obs = Observation(f"write_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        rows = int(obs.get["rows"])
-        name = self.qualified(layer, table)
-        if self.exists(layer, table):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        return WriteResult(table, int(obs.get["rows"]), round(time.monotonic() - started, 3), path)
+
+    def publish(self, layer: str, written: WriteResult) -> None:
+        """Point the catalog table to a written version."""
+        self.ensure_layer(layer)
+        name = self.qualified(layer, written.table_name)
+        if self.exists(layer, written.table_name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{written.location}'")
             self.spark.sql(f"REFRESH TABLE {name}")
         else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-        return WriteResult(table, rows, round(time.monotonic() - started, 3), path)
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{written.location}'")
+
+    def replace(self, layer: str, table: str, df: DataFrame, version: str | None = None) -> WriteResult:
+        """Write ``df`` as a new version of ``layer.table`` and repoint the table to it."""
+        written = self.write(layer, table, df, version)
+        self.publish(layer, written)
+        return written
 
     def append_partition(self, path: str, df: DataFrame, partition: str) -> None:
         """Write ``df`` into ``path`` replacing only the partitions it contains (append-only history)."""

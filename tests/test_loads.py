@@ -89,6 +89,31 @@ def test_refresh_resumes_after_a_stop(spark, scratch, data_dir):
     )
 
 
+def test_failed_fact_leaves_a_consistent_star_schema(spark, scratch, data_dir, monkeypatch):
+    store = _store(spark, scratch, "star")
+    raw = read_all_raw(spark, os.path.join(data_dir, "sf0.001"))
+    L.load_silver(spark, raw, store, AS_OF)
+    L.publish_gold(spark, store, AS_OF)
+    tables = ["dim_customers", "dim_products", "fact_sales"]
+    before = {t: store.location("gold", t) for t in tables}
+    with monkeypatch.context() as patch:
+        patch.setattr(L.G, "fact_sales", lambda *_: spark.range(1).select(F.raise_error(F.lit("made-up failure")).alias("order_number")))
+        with pytest.raises(L.LoadError):
+            L.publish_gold(spark, store, AS_OF)
+    assert {t: store.location("gold", t) for t in tables} == before
+    L.publish_gold(spark, store, AS_OF)
+    assert not set(before.values()) & {store.location("gold", t) for t in tables}
+
+
+def test_failed_refresh_is_in_the_audit_history(spark, scratch, data_dir):
+    files = _csv_files(spark, data_dir, os.path.join(scratch, "incoming"))
+    store = _store(spark, scratch, "audit")
+    with pytest.raises(L.LoadError):
+        L.refresh(spark, files | {"crm_sales_details": os.path.join(scratch, "absent")}, store, AS_OF, run_id=7)
+    failed = L.read_audit(spark, store).filter("run_id = 7 AND status = 'failed'").collect()
+    assert [r.table_name for r in failed] == ["crm_sales_details"] and "absent" in failed[0].error
+
+
 def test_bronze_load_counts_rejected_lines(spark, scratch, data_dir):
     files = _csv_files(spark, data_dir, os.path.join(scratch, "incoming"))
     extra = os.path.join(scratch, "incoming", "erp_loc_a101", "bad.csv")
