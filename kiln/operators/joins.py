@@ -1,11 +1,11 @@
 """Joins the warehouse needs, shaped for skewed keys and large parents.
 
-``lookup_join`` attaches dimension attributes to fact rows. It broadcasts the
-dimension only after counting that it is under a row bound; otherwise it runs
-a shuffle join in which hot fact keys (found from a sample) and NULL keys are
-spread over several salt values and only the matching dimension rows are
-replicated to every salt. A customer holding a third of all lines then lands
-in many tasks instead of one.
+``lookup_join`` attaches dimension attributes to fact rows by an equi-join that
+names no strategy. Adaptive execution knows the measured size of both sides: it
+broadcasts a small dimension and otherwise splits the partitions of hot and
+NULL keys over several tasks, so the fact is shuffled at most once per
+dimension and a customer holding a third of all lines does not end up in one
+task.
 
 ``not_in`` gives SQL ``NOT IN`` semantics (a NULL in the parent hides every
 row, an empty parent keeps every row) with a plain anti join plus two scalar
@@ -14,80 +14,19 @@ subqueries, which stays a hash or sort-merge join however large the parent.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 500_000
-SALT_BUCKETS = 32
-HOT_SHARE = 0.01
-SAMPLE_FRACTION = 0.02
-
-
-def at_most_rows(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than ``limit + 1`` of them."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def hot_keys(df: DataFrame, key: Column, share: float = HOT_SHARE, fraction: float = SAMPLE_FRACTION) -> list:
-    """Non-NULL keys that hold at least ``share`` of a sample of rows (at most ``1/share`` keys)."""
-    sample = df.select(key.alias("_k")).sample(fraction=fraction, seed=17)
-    total = sample.count()
-    if total == 0:
-        return []
-    rows = (
-        sample.filter(F.col("_k").isNotNull())
-        .groupBy("_k")
-        .count()
-        .filter(F.col("count") >= F.lit(max(1.0, share * total)))
-        .orderBy(F.col("count").desc())
-        .limit(int(1 / share))
-        .collect()
-    )
-    return [r["_k"] for r in rows]
 
-
-def lookup_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: Column,
-    right_key: str,
-    how: str = "left",
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
-    salt_buckets: int = SALT_BUCKETS,
-) -> DataFrame:
+def lookup_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: str, how: str = "left") -> DataFrame:
     """Join ``left`` to ``right`` on ``left_key == right[right_key]``; every column of both is kept.
 
     ``right[right_key]`` must be a column of ``right`` whose name is not in
-    ``left``. Rows of ``right`` with a NULL key never match and are dropped
-    before the join. Matching is multiplicative: a key repeated in ``right``
-    repeats the left row, as in SQL.
+    ``left``. Rows of ``right`` with a NULL key never match. Matching is
+    multiplicative: a key repeated in ``right`` repeats the left row, as in SQL.
     """
-    right = right.filter(F.col(right_key).isNotNull())
-    if at_most_rows(right, broadcast_limit):
-        keyed = left.withColumn("_lk", left_key)
-        return keyed.join(F.broadcast(right), F.col("_lk") == right[right_key], how).drop("_lk")
-
     keyed = left.withColumn("_lk", left_key)
-    hot = hot_keys(keyed, F.col("_lk"))
-    # The salt of a hot or NULL-key row comes from its input partition: the
-    # same on a retried task whatever the row order, and it names no other
-    # column, so projections after the join still prune the left scan.
-    row_hash = F.xxhash64(F.col("_lk"), F.spark_partition_id())
-    spread = F.col("_lk").isNull()
-    if hot:
-        spread = spread | F.col("_lk").isin(hot)
-    salted_left = keyed.withColumn(
-        "_salt", F.when(spread, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int")
-    )
-    replicate = F.col(right_key).isin(hot) if hot else F.lit(False)
-    salted_right = right.withColumn(
-        "_rsalt",
-        F.explode(F.when(replicate, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))),
-    )
-    cond = (F.col("_lk") == salted_right[right_key]) & (F.col("_salt") == F.col("_rsalt"))
-    return salted_left.join(salted_right, cond, how).drop("_lk", "_salt", "_rsalt")
+    return keyed.join(right.filter(F.col(right_key).isNotNull()), F.col("_lk") == F.col(right_key), how).drop("_lk")
 
 
 def not_in(child: DataFrame, child_key: Column, parent: DataFrame, parent_key: Column) -> DataFrame:
@@ -106,8 +45,3 @@ def unmatched(child: DataFrame, child_key: Column, parent: DataFrame, parent_key
     """Rows of ``child`` with no equal key in ``parent`` (NULL keys never match, so they are kept)."""
     keys = parent.select(parent_key.alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
     return child.withColumn("_ck", child_key).join(keys, F.col("_ck") == F.col("_pk"), "left_anti").drop("_ck")
-
-
-def project(df: DataFrame, names: Sequence[tuple[str, str]]) -> DataFrame:
-    """Select columns under business names: ``[(source, target), ...]``."""
-    return df.select(*[F.col(a).alias(b) for a, b in names])

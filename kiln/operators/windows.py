@@ -24,12 +24,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.operators.joins import at_most_rows
 from kiln.session import shared_dir
 
 SINGLE_TASK_ROWS = 1_000_000
 
 
+def at_most_rows(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows."""
+    return df.limit(limit + 1).count() <= limit
+
+
 def _descending_key(c: Column, dtype: str) -> Column:
     """An ascending-sortable stand-in for ``c DESC NULLS LAST`` on numbers and dates."""
     if dtype == "date":

@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from kiln.functions import dates as D
 from kiln.operators import quality as Q
 from kiln.plans import checks as K
+from kiln.plans import customer_history as H
+from kiln.plans import customer_reports as CR
 from kiln.plans import intake as I
 from kiln.plans import loads as L
 from kiln.plans import reports as R
 from kiln.plans import silver as S
-from kiln.plans.gold import Warehouse
+from kiln.plans.gold import Warehouse, sales_with_product_versions
 from kiln.sources.raw import raw_path, read_all_raw, read_raw, spread
 from kiln.session import new_work_dir
-from kiln.sources.schemas import EXTRACT_LINES, RAW_TABLES
+from kiln.sources.schemas import CUSTOMER_LOADS, EXTRACT_LINES, RAW_TABLES
 from kiln.sources.storage import TableStore
 
 RUN_AS_OF = "2026-01-01 00:00:00"
@@ -101,22 +103,22 @@ def flat_sales(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFr
 
 def sales_by_country_category(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Sales amount and lines by customer country and product category."""
-    return R.sales_by_country_category(warehouse(spark, root, as_of).flat_sales)
+    return R.sales_by_country_category(warehouse(spark, root, as_of).wide_sales)
 
 
 def sales_by_month(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Amount, quantity, distinct orders and lines per order month."""
-    return R.sales_by_period(warehouse(spark, root, as_of).fact_sales, "month")
+    return R.sales_by_period(warehouse(spark, root, as_of).wide_sales, "month")
 
 
 def sales_by_year(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Amount, quantity, distinct orders and lines per order year."""
-    return R.sales_by_period(warehouse(spark, root, as_of).fact_sales, "year")
+    return R.sales_by_period(warehouse(spark, root, as_of).wide_sales, "year")
 
 
 def category_rollup(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Sales by category and subcategory with subtotals and a grand total."""
-    return R.category_rollup(warehouse(spark, root, as_of).flat_sales)
+    return R.category_rollup(warehouse(spark, root, as_of).wide_sales)
 
 
 def product_margin(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
@@ -158,7 +160,7 @@ def approx_customers_by_month(spark: SparkSession, root: str, as_of: str = RUN_A
 
 def approx_line_value_quantiles(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Approximate median and 90th percentile of line amount per category."""
-    return R.approx_line_value_quantiles(warehouse(spark, root, as_of).flat_sales)
+    return R.approx_line_value_quantiles(warehouse(spark, root, as_of).wide_sales)
 
 
 # ---- checks --------------------------------------------------------------------
@@ -427,3 +429,45 @@ def order_line_duplicates(spark: SparkSession, root: str, as_of: str = RUN_AS_OF
 def product_cost_changes(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Unit-cost changes between consecutive product versions."""
     return R.product_cost_changes(read_raw(spark, root, "crm_prd_info"))
+
+
+def fact_sales_product_versions(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Order lines with the product version valid on the order date, and the margin at its cost."""
+    return sales_with_product_versions(silver_sales(spark, root, as_of), silver_products(spark, root, as_of))
+
+
+# ---- customers over time -------------------------------------------------------------
+
+
+def _customer_loads(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(CUSTOMER_LOADS).parquet(raw_path(root, "crm_cust_loads"))
+
+
+def customer_history(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Every version of every customer's attributes, with the days it was valid, built load by load."""
+    return H.extend_history(spark, new_work_dir(spark, "customer_history"), _customer_loads(spark, root), as_of)
+
+
+def customer_load_changes(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Customers added, changed, unchanged and removed by each daily load."""
+    return H.load_changes(_customer_loads(spark, root), as_of)
+
+
+def customer_cohort_retention(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Customers who order again, and their spend, by month of first order and months since."""
+    return CR.cohort_retention(warehouse(spark, root, as_of).fact_sales)
+
+
+def customer_rfm(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Recency, frequency and monetary value per customer, scored from 1 to 5."""
+    return CR.customer_scores(warehouse(spark, root, as_of).fact_sales, as_of)
+
+
+def products_bought_together(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """The five products most often bought in the same order, per product."""
+    return CR.bought_together(warehouse(spark, root, as_of).fact_sales)
+
+
+def repurchase_likelihood(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """The chance that each customer orders again in the next half-year, learned from the half-year before."""
+    return CR.repurchase_likelihood(warehouse(spark, root, as_of).fact_sales, f"{new_work_dir(spark, 'repurchase')}/model")

@@ -32,7 +32,11 @@ def silver_customers(raw: DataFrame, as_of: str) -> DataFrame:
     ties go to the smallest remaining values in binary order, NULL first.
     """
     tie = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
-    latest = keep_latest(raw.filter(F.col("cst_id").isNotNull()), ["cst_id"], "cst_create_date", tie)
+    return customer_columns(keep_latest(raw.filter(F.col("cst_id").isNotNull()), ["cst_id"], "cst_create_date", tie), as_of)
+
+
+def customer_columns(latest: DataFrame, as_of: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trimmed names and decoded codes of customer rows; ``keep`` names input columns carried through."""
     return latest.select(
         F.col("cst_id").cast("string").alias("cst_id"),
         "cst_key",
@@ -42,6 +46,7 @@ def silver_customers(raw: DataFrame, as_of: str) -> DataFrame:
         C.decode("cst_gndr", C.CRM_GENDER).alias("cst_gndr"),
         "cst_create_date",
         load_time(as_of).alias("dwh_create_date"),
+        *keep,
     )
 
 

@@ -19,6 +19,9 @@ RAW = {
     "erp_px_cat_g1v2": "id STRING, cat STRING, subcat STRING, maintenance STRING",
 }
 
+# Daily full extracts of the customer master: each row with the day of its extract.
+CUSTOMER_LOADS = f"load_date DATE, {RAW['crm_cust_info']}"
+
 # The six raw tables in load order.
 RAW_TABLES = [
     "crm_cust_info",

@@ -1,6 +1,6 @@
 """Event-time daily totals of newly appended order lines, as a stateful stream.
 
-The stream reads the appended table's files as they are written. A line
+The stream reads the lines appended to the cleansed sales table as they are written. A line
 counts when its order date is known and its file landed at most
 ``max_late_days`` days (UTC calendar days) after that date; later lines are
 dropped by that rule, not by arrival accident.
@@ -59,7 +59,8 @@ def run_daily_totals(spark: SparkSession, layout: IntakeLayout, max_late_days: i
     lines = (
         spark.readStream.schema(APPENDED_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .parquet(layout.appended)
+        .parquet(layout.sales)
+        .filter(F.col("landed_at").isNotNull())  # the full extract has no landing time
     )
     landed_day = D.utc_date("landed_at")
     counted = lines.filter(

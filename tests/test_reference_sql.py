@@ -16,7 +16,7 @@ import pytest
 from kiln.plans import jobs, reference_sql
 from kiln.sources.schemas import RAW_TABLES
 
-TABLES = RAW_TABLES + ["sales_extract_lines"]
+TABLES = RAW_TABLES + ["sales_extract_lines", "crm_cust_loads"]
 FOLDERS = ["sf0.001", "odd"]
 # Jobs whose rules react to NULLs, repeats and repeated keys; they also run over the odd tables.
 ODD_JOBS = [
@@ -25,6 +25,8 @@ ODD_JOBS = [
     "unaligned_location_keys", "erp_duplicate_keys", "product_start_ties", "product_number_conflicts",
     "customer_id_issues", "sales_extract_parse", "sales_extract_quarantine", "replayed_extract_files",
     "raw_column_profile", "customer_segments", "category_rollup", "late_extract_rows",
+    "fact_sales_product_versions", "customer_cohort_retention", "customer_rfm", "products_bought_together",
+    "customer_load_changes", "customer_history",
 ]
 CASES = [("sf0.001", n) for n in sorted(reference_sql.QUERIES)] + [("odd", n) for n in ODD_JOBS]
 
