@@ -58,12 +58,6 @@ def has_leading_space(c: Column | str) -> Column:
     return F.rtrim(_col(c)).startswith(" ")
 
 
-def has_stray_spaces(c: Column | str) -> Column:
-    """True when the value has a space at either end."""
-    col = _col(c)
-    return col != F.trim(col)
-
-
 def flagged_values(df: DataFrame, cols: Sequence[str], predicate) -> DataFrame:
     """One ``(column_name, value)`` row per row and column whose value satisfies ``predicate``.
 
@@ -103,7 +97,7 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     ).select("rows", "_n.column_name", "_n.nulls")
     pairs = df.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), _lossless_text(df, c).alias("value")) for c in cols])
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
         ).alias("_e")
     ).select("_e.column_name", "_e.value")
     distinct = (
@@ -122,11 +116,3 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
             F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values"),
         )
     )
-
-
-def _lossless_text(df: DataFrame, c: str) -> Column:
-    dtype = dict(df.dtypes)[c]
-    col = F.col(c)
-    if dtype.startswith("timestamp"):
-        return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return col.cast("string")

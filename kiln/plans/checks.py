@@ -281,11 +281,15 @@ def gold_checks(wh: Warehouse, preview_rows: int = 100) -> dict[str, DataFrame]:
 
 # Checks whose rows describe the data rather than flag problems.
 PROFILES = ("_domain", "_volume", "_rows", "_preview")
+# Profiles of a whole table are counted; a copy would only repeat the stored table.
+WHOLE_TABLE = "_rows"
 
 
 def run_suite(spark: SparkSession, checks: dict[str, DataFrame], layer: str, out_dir: str) -> DataFrame:
     """Store each check's rows as its own Parquet table and return one summary row per check.
 
+    Profiles of a whole table are only counted, and ``stored_at`` is NULL.
+
     Each table is written once and counted from the written files, so a check
     is computed once however large its input. Checks are independent, so up
     to ``SUITE_CONCURRENCY`` of them are submitted as concurrent Spark jobs:
@@ -293,10 +297,13 @@ def run_suite(spark: SparkSession, checks: dict[str, DataFrame], layer: str, out
     """
 
     def run(name: str) -> tuple:
-        path = os.path.join(out_dir, layer, name)
+        path = None if name.endswith(WHOLE_TABLE) else os.path.join(out_dir, layer, name)
         started = time.monotonic()
-        checks[name].write.mode("overwrite").parquet(path)
-        found = spark.read.parquet(path).count()
+        if path is None:
+            found = checks[name].count()
+        else:
+            checks[name].write.mode("overwrite").parquet(path)
+            found = spark.read.parquet(path).count()
         kind = "profile" if name.endswith(PROFILES) else "check"
         return (layer, name, kind, int(found), path, round(time.monotonic() - started, 3))
 

@@ -71,8 +71,7 @@ def read_extract(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
     ordinary characters. Lines that do not fit the schema (wrong field count,
     text in a numeric field) are not dropped: they carry their text in the
     ``_corrupt_record`` column. Spark refuses a query that reads only that
-    column straight from the file, so callers stage the parse once and split
-    good and bad rows from the staged copy (see ``split_rejected``).
+    column straight from the file, so callers select it with parsed columns.
     """
     return (
         spark.read.schema(f"{schema_ddl}, {CORRUPT} STRING")
@@ -90,10 +89,3 @@ def read_extract(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
-
-
-def split_rejected(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Good rows and the text of rejected lines from a staged parse."""
-    rows = staged.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    rejected = staged.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
-    return rows, rejected
