@@ -116,6 +116,14 @@ def test_near_duplicates(spark, monkeypatch, split_above, block):
     assert kept.count() == len(set(group.values())) + 2
 
 
+def test_recall_where_every_bucket_is_split(spark, monkeypatch):
+    """Pairs exactly at the threshold: of nine runs of words each, eight are shared."""
+    monkeypatch.setattr(ngram_join, "SPLIT_ABOVE", 1)
+    texts = [(" ".join([*words, end]),) for words in _passages(8, 3000, 12, 10**9) for end in ("left", "right")]
+    linked = ngram_join.linked_texts(spark.createDataFrame(texts, "text string").withColumn("doc_id", F.lit(1))).filter("links = 1").count()
+    assert linked >= ngram_join.RECALL * len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
