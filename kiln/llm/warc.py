@@ -27,6 +27,7 @@ from kiln.session import new_work_dir
 
 MARK = b"WARC/1.1\r\n"
 END = "\r\n\r\n"
+LENGTH = b"\r\nContent-Length: "
 GZIP = b"\x1f\x8b"
 
 #: Most records in an archive file.
@@ -78,24 +79,34 @@ def write_archives(pages: DataFrame, path: str) -> None:
     rows.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
-def candidates(archive: bytes) -> tuple[np.ndarray, np.ndarray, list[tuple[dict[bytes, bytes], int, int]]]:
-    """Start and successor of everything that looks like a record, with its header fields and payload place."""
+def candidates(archive: bytes) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int]]]:
+    """Start and successor of everything that looks like a record, with the places of its header, payload and end.
+
+    Marks before the same blank line share the last length given there, so
+    headers of any size are searched once, however many marks they hold.
+    """
     starts, after, found = [], [], []
-    at = archive.find(MARK)
+    at, head_end = archive.find(MARK), -1
     while at >= 0:
-        head_end = archive.find(b"\r\n\r\n", at)
-        head = archive[at + len(MARK) : head_end] if head_end >= 0 else b""
-        fields = dict(line.split(b": ", 1) for line in head.split(b"\r\n") if b": " in line) if len(head) < 1 << 16 else {}
-        length = fields.get(b"Content-Length", b"")
-        if length.isdigit() and len(length) < 16:
+        if head_end < at:
+            head_end = archive.find(b"\r\n\r\n", at)
+            if head_end < 0:
+                break
+            length_at = archive.rfind(LENGTH, at, head_end)
+            length = archive[length_at + len(LENGTH) : archive.find(b"\r\n", length_at + len(LENGTH))]
+        if length_at >= at and length.isdigit() and len(length) < 16:
             body = head_end + 4
             starts.append(at)
             after.append(body + int(length) + 4)
-            found.append((fields, body, body + int(length)))
+            found.append((at + len(MARK), body, body + int(length)))
         at = archive.find(MARK, at + 1)
     return np.array(starts, np.int64), np.array(after, np.int64), found
 
 
+def header_fields(head: bytes) -> dict[bytes, bytes]:
+    return dict(line.split(b": ", 1) for line in head.split(b"\r\n") if b": " in line)
+
+
 def reachable(starts: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Places of the candidates that a chain of successors from byte 0 leads to, by pointer jumping."""
     n = len(starts)
@@ -115,7 +126,7 @@ def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             archive = content.as_py()
             archive = gzip.decompress(archive) if archive.startswith(GZIP) else archive
             starts, after, found = candidates(archive)
-            records = [found[i] for i in reachable(starts, after)]
+            records = [(header_fields(archive[head:a]), a, b) for head, a, b in (found[i] for i in reachable(starts, after))]
             columns = [pa.array([(f.get(field) or b"").decode("utf-8", "replace") or None for f, _, _ in records], pa.string()) for field in FIELDS.values()]
             yield pa.RecordBatch.from_arrays([*columns, pa.array([archive[a:b] for _, a, b in records], pa.binary())], names=[*FIELDS, "payload"])
 

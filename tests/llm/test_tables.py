@@ -75,3 +75,10 @@ def test_archives_return_every_payload(spark, scratch):
     expected = {name(i): ("response", p or "", None) for i, _, p in pages}
     expected |= {name(i): ("revisit", "", name(4)) for i in (3, None)}
     assert records == expected
+
+
+def test_long_address_hides_no_page(spark, scratch):
+    """The address is made up for the test."""
+    pages = [(1, "u", "first"), (2, "data:text/html," + "x" * 100_000, "second"), (3, "u", "third")]
+    warc.write_archives(spark.createDataFrame(pages, "id long, url string, payload string").coalesce(1), f"{scratch}/archives")
+    assert sorted((r.uri, bytes(r.payload).decode()) for r in warc.read_archives(spark, f"{scratch}/archives").collect()) == sorted(p[1:] for p in pages)
