@@ -8,14 +8,16 @@ number of steps what can be reached through successors; only that is a record.
 
 Archives are written by Spark's text writer with the record end as line
 separator, so an archive appears only when its task has succeeded. Each one
-holds a bounded number of records, and one task reads one archive. They are
-written with gzip; both compressed and plain archives can be read.
+holds a bounded number of records, fewer where payloads are large, and one task
+reads one archive. They are written with gzip; both compressed and plain
+archives can be read.
 """
 
 from __future__ import annotations
 
 import gzip
 from collections.abc import Iterator
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,11 @@ END = "\r\n\r\n"
 LENGTH = b"\r\nContent-Length: "
 GZIP = b"\x1f\x8b"
 
-#: Most records in an archive file.
-RECORDS_PER_FILE = 1_000
+#: Most records in an archive file, by the payload bytes from which the number holds; only a page of over 16 MB makes an archive of over 256 MB.
+RECORDS_PER_FILE = {0: 1_000, 256 << 10: 16, 16 << 20: 1}
+
+#: Payload bytes after which a reader starts a new batch.
+BATCH_BYTES = 32 << 20
 
 #: Payloads from this size on are stored once.
 SHARED_FROM = 1_000
@@ -56,8 +61,19 @@ def write_archives(pages: DataFrame, path: str) -> None:
     Of equal large payloads, the page with the largest id is a response and
     the others revisit it without a payload. If rows share that id, each is a
     response. NULL payloads are empty; line breaks in an address are escaped.
+    Equal payloads are equally large, so each size is written by itself.
     """
-    rows = with_revisits(pages.withColumn("payload", F.coalesce("payload", F.lit(""))))
+    filled = pages.withColumn("payload", F.coalesce("payload", F.lit("")))
+    size, bounds = F.octet_length("payload"), [*RECORDS_PER_FILE, 1 << 31]
+    for least, below in zip(bounds, bounds[1:]):
+        records = archive_records(filled.filter((size >= least) & (size < F.lit(below))))
+        mode = "append" if least else "error"
+        records.write.mode(mode).option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE[least]).text(path)
+
+
+def archive_records(pages: DataFrame) -> DataFrame:
+    """The record of each page as text, without its end."""
+    rows = with_revisits(pages)
     revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("id"))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     uri = F.replace(F.replace(F.coalesce("url", F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -76,7 +92,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.lit("\r\n"),
         F.when(revisit, "").otherwise(F.col("payload")),
     )
-    rows.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    return rows.select(record.alias("value"))
 
 
 def candidates(archive: bytes) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int]]]:
@@ -126,9 +142,11 @@ def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             archive = content.as_py()
             archive = gzip.decompress(archive) if archive.startswith(GZIP) else archive
             starts, after, found = candidates(archive)
-            records = [(header_fields(archive[head:a]), a, b) for head, a, b in (found[i] for i in reachable(starts, after))]
-            columns = [pa.array([(f.get(field) or b"").decode("utf-8", "replace") or None for f, _, _ in records], pa.string()) for field in FIELDS.values()]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([archive[a:b] for _, a, b in records], pa.binary())], names=[*FIELDS, "payload"])
+            places = [found[i] for i in reachable(starts, after)]
+            for _, part in groupby(zip(places, accumulate(b - a for _, a, b in places)), lambda p: p[1] // BATCH_BYTES):
+                records = [(header_fields(archive[head:a]), archive[a:b]) for (head, a, b), _ in part]
+                columns = [pa.array([(f.get(field) or b"").decode("utf-8", "replace") or None for f, _ in records], pa.string()) for field in FIELDS.values()]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([payload for _, payload in records], pa.binary())], names=[*FIELDS, "payload"])
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kiln.llm import kd_sharding, quality_rules, url_filter, warc
@@ -82,3 +85,14 @@ def test_long_address_hides_no_page(spark, scratch):
     pages = [(1, "u", "first"), (2, "data:text/html," + "x" * 100_000, "second"), (3, "u", "third")]
     warc.write_archives(spark.createDataFrame(pages, "id long, url string, payload string").coalesce(1), f"{scratch}/archives")
     assert sorted((r.uri, bytes(r.payload).decode()) for r in warc.read_archives(spark, f"{scratch}/archives").collect()) == sorted(p[1:] for p in pages)
+
+
+def test_large_pages_share_an_archive_with_few(spark, scratch, monkeypatch):
+    pages = [(i, "u", f"{i:03}" * 100_000) for i in range(40)] + [(i, "u", "small") for i in range(40, 60)]
+    warc.write_archives(spark.createDataFrame(pages, "id long, url string, payload string").coalesce(1), f"{scratch}/archives")
+    archives = [gzip.decompress(p.read_bytes()) for p in Path(scratch, "archives").glob("*.gz")]
+    assert max(map(len, archives)) < 17 * 300_000
+    monkeypatch.setattr(warc, "BATCH_BYTES", 1_000_000)
+    batches = list(warc.read_records(iter([pa.record_batch({"content": pa.array(archives, pa.binary())})])))
+    assert max(b["payload"].nbytes for b in batches) < 1_400_000
+    assert sorted(p.decode() for b in batches for p in b["payload"].to_pylist()) == sorted(p for _, _, p in pages)
