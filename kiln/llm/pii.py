@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +40,12 @@ TRIGGER = re.compile(r"[0-9@]")
 WORD = re.compile(r"[^ \t-\r]+")
 OUTER = ".,;:!?\"'<>[]{}|#*&$%="
 
-#: Longest candidate, in words, and longest cluster scored at once; a longer one is scored in parts that overlap by a candidate.
+#: Longest candidate, in words.
 MAX_WORDS = 5
 
-#: Clusters of words learned from, and the documents they are looked for in.
+#: Clusters of words learned from, their most words (longer ones are learned from in parts), and the documents they are looked for in.
 TRAINING_CLUSTERS = 2_000
+TRAINING_WORDS = 20
 TRAINING_DOCUMENTS = 20_000
 
 #: The field adds a span only where it beats "no personal data" by this much, in natural logarithms.
@@ -102,7 +105,7 @@ def clusters(text: str) -> Iterator[list[Word]]:
         bare = text[start:end]
         left = len(bare) - len(bare.lstrip(OUTER))
         place = (start + left, start + max(left, len(bare.rstrip(OUTER))))
-        if run and (len(run) == 4 * MAX_WORDS or text[run[-1][1] : place[0]].strip(" ")):
+        if run and text[run[-1][1] : place[0]].strip(" "):
             yield run
             run = []
         run.append(place)
@@ -132,20 +135,20 @@ class SpanField:
     def score(self, kind: str, names: list[str]) -> float:
         return sum(self.weights.get((kind, n), 0.0) for n in names)
 
+    def kinds(self, names: list[str], words: int) -> list[tuple[str, float]]:
+        """Scored types of a candidate; a single word may also be nothing, with score 0."""
+        return [(k, self.score(k, names)) for k in KINDS] + [("", 0.0)] * (words == 1)
+
     def segments(self, text: str, run: list[Word]) -> dict[tuple[int, int], list[str]]:
         return {(i, j): features(text[run[i][0] : run[j - 1][1]], j - i) for i in range(len(run)) for j in range(i + 1, min(len(run), i + MAX_WORDS) + 1)}
 
-    def options(self, segments: dict[tuple[int, int], list[str]]) -> dict[tuple[int, int], list[tuple[str, float]]]:
-        """Scored types of each candidate; a single word may also be nothing, with score 0."""
-        return {s: [(k, self.score(k, names)) for k in KINDS] + [("", 0.0)] * (s[1] - s[0] == 1) for s, names in segments.items()}
-
     def fit(self, examples: list[tuple[str, list[Word], list[tuple[str, int, int]]]], rounds: int = 30, rate: float = 0.5, decay: float = 1e-3) -> None:
         """Adaptive gradient ascent on the log-likelihood of the labelled segmentations."""
         prepared = [(len(run), self.segments(text, run), gold) for text, run, gold in examples]
         squares: dict[tuple[str, str], float] = {}
         for _ in range(rounds):
             for n, segments, gold in prepared:
-                options = self.options(segments)
+                options = {s: self.kinds(names, s[1] - s[0]) for s, names in segments.items()}
                 ahead, behind = [0.0] + [-math.inf] * n, [-math.inf] * n + [0.0]
                 for j in range(1, n + 1):
                     ahead[j] = np.logaddexp.reduce([ahead[i] + v for i in range(max(0, j - MAX_WORDS), j) for _, v in options[i, j]])
@@ -165,10 +168,10 @@ class SpanField:
 
     def best(self, text: str, run: list[Word]) -> list[tuple[str, int, int]]:
         """The best segmentation's typed spans that beat "nothing" by the margin."""
-        options = self.options(self.segments(text, run))
         best: list[tuple[float, int, str]] = [(0.0, 0, "")]
         for j in range(1, len(run) + 1):
-            best.append(max((best[i][0] + v - MARGIN * bool(k), i, k) for i in range(max(0, j - MAX_WORDS), j) for k, v in options[i, j]))
+            options = {i: self.kinds(features(text[run[i][0] : run[j - 1][1]], j - i), j - i) for i in range(max(0, j - MAX_WORDS), j)}
+            best.append(max((best[i][0] + v - MARGIN * bool(k), i, k) for i, kinds in options.items() for k, v in kinds))
         out, j = [], len(run)
         while j:
             _, i, kind = best[j]
@@ -184,7 +187,8 @@ def labelled_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         found = []
         for t in batch["text"]:
             text = t.as_py()
-            found += [text[run[0][0] : run[-1][1]] for run in clusters(text) if run[-1][1] - run[0][0] < 200]
+            parts = [run[i : i + TRAINING_WORDS] for run in clusters(text) for i in range(0, len(run), TRAINING_WORDS)]
+            found += [text[part[0][0] : part[-1][1]] for part in parts if part[-1][1] - part[0][0] < 200]
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["cluster"])
 
 
@@ -227,9 +231,9 @@ def find_personal_data(df: DataFrame, field: SpanField, text: str = "text", out:
                     continue
                 base = base_spans(body)
                 spans = [(*s, True) for s in base]
+                starts, reach = [s[1] for s in base], list(accumulate((s[2] for s in base), max, initial=0))
                 for run in clusters(body):
-                    near = [s for s in base if s[1] < run[-1][1] and s[2] > run[0][0]]
-                    spans += [(*s, False) for s in model.best(body, run) if all(s[2] <= b[1] or s[1] >= b[2] for b in near)]
+                    spans += [(*s, False) for s in model.best(body, run) if reach[bisect_left(starts, s[2])] <= s[1]]
                 spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
                 rows.append([dict(zip(("kind", "start", "end", "base"), s)) for s in spans])
             yield pa.array(rows, pa.list_(span))

@@ -94,3 +94,12 @@ def test_personal_data_is_replaced(spark):
     texts = ["mail a.b@example.org, or +1 (509) 555-6973!", None, "", "nothing in 1999", "9" * 5000]
     df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "id int, text string, personal_data int")
     assert [r.text for r in pii.redact(df, field).orderBy("id").collect()] == ["mail <email>, or <phone>!", *texts[1:]]
+
+
+def test_card_number_far_into_a_line_of_numbers(spark):
+    """The card number is invented and has a wrong check digit, so only the field can find it."""
+    field = pii.SpanField()
+    field.weights["card", "digits=16"] = 10.0
+    texts = ["7 " * before + "4111 1111 1111 1112" + " 7" * 30 for before in range(10, 50)]
+    rows = pii.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string"), field).collect()
+    assert [[tuple(s) for s in r.personal_data] for r in rows] == [[("card", t.index("4"), t.index("4") + 19, False)] for t in texts]
