@@ -24,11 +24,14 @@ from kiln.session import new_work_dir
 #: A language is recognised when it is likelier than all others together.
 LEAST_SCORE = 0.5
 
+#: A text that takes this many bits per byte in its likeliest language is in none that was learned.
+CHANCE_BITS = 8
+
 
 def recognised_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has letters and one clearly likeliest language."""
+    """Documents whose text has letters and one clearly likeliest language that describes it better than chance."""
     found = language_id.identify(docs, language_id.train(docs))
-    kept = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_SCORE)
+    kept = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_SCORE) & (F.col("bits_per_byte") < CHANCE_BITS)
     return found.filter(kept).select(docs.columns)
 
 

@@ -126,29 +126,32 @@ def train(df: DataFrame, text: str = "text", language: str = "lang", per_languag
 
 
 def identify(df: DataFrame, trees: ContextTrees, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, replacing columns of these names.
+    """Add ``lang_pred``, ``score`` and ``bits_per_byte``, replacing columns of these names.
 
     A text that is NULL or has no letter, and any text when no language was
     learned, is ``und`` with score 0. The score is the chance of the predicted
     language when all are equally likely beforehand; the first in the alphabet
-    wins a tie.
+    wins a tie. ``bits_per_byte`` is the code length in that language, NULL for
+    ``und``; from 8 on, the language describes the text no better than chance.
     """
     shared = df.sparkSession.sparkContext.broadcast(trees)
 
-    @F.arrow_udf("struct<language: string, score: double>")
+    @F.arrow_udf("struct<language: string, score: double, bits: double>")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         for texts in batches:
-            names, scores = [], []
+            names, scores, rates = [], [], []
             for t in texts:
-                bits = model.code_lengths(t.as_py() or b"")
+                body = t.as_py() or b""
+                bits = model.code_lengths(body)
                 best = int(bits.argmin())
                 names.append(model.languages[best])
                 scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["language", "score"])
+                rates.append(float(bits[best]) / max(1, len(body)))
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(rates, pa.float64())], ["language", "score", "bits"])
 
     if not trees.languages:
-        return df.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return df.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "bits_per_byte": F.lit(None).cast("double")})
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     guess = "_guess_" + "_".join(df.columns)
     return (
@@ -156,6 +159,7 @@ def identify(df: DataFrame, trees: ContextTrees, text: str = "text") -> DataFram
         .withColumns({
             "lang_pred": F.when(has_letter, F.col(guess)["language"]).otherwise(UNDETERMINED),
             "score": F.when(has_letter, F.col(guess)["score"]).otherwise(0.0),
+            "bits_per_byte": F.when(has_letter, F.col(guess)["bits"]),
         })
         .drop(guess)
     )

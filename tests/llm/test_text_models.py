@@ -9,6 +9,7 @@ import re
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kiln.llm import bpe, language_id, pii
 
 ODD_TEXTS = [
@@ -41,6 +42,14 @@ def test_languages_of_unseen_texts(spark):
     assert all(0.99 < r.score <= 1 for r in rows[:-3])
 
 
+def test_texts_in_no_learned_language_go(spark):
+    """The encoded text is random and made up for the test."""
+    encoded = "".join(random.Random(3).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=400))
+    docs = spark.createDataFrame([*_sentences(1), (None, encoded), (None, "Все люди рождаются свободными"), (None, "12 !")], "lang string, text string")
+    kept = corpus_pipeline.recognised_language(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == sorted(_sentences(1))
+
+
 def test_code_lengths_are_a_distribution():
     counts = {"x": {97 << 16 | 98 << 8 | 99: 3, 98: 2, 97: 1, 98 << 8 | 97: 4}}
     trees = language_id.ContextTrees.from_counts(counts)
