@@ -6,20 +6,21 @@ verbatim matches with their places and full lengths. Words that no item uses
 are left out of the arrays first, since no match can contain them, so an array
 holds only stretches that could match at all.
 
-The documents are never shuffled. The benchmark goes to every task, so its
-size is checked; a larger one is to be passed in parts.
+The documents are never shuffled. The benchmark goes to every task; a large one
+goes in parts, one after the other, so that a task never holds two.
 """
 
 from __future__ import annotations
 
 import os
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm.tables import read_table
@@ -30,7 +31,7 @@ WINDOW = 10
 #: Words in one suffix array, unless a single document has more.
 SHARD_WORDS = 200_000
 
-#: Largest benchmark, in bytes of text, that is sent to the tasks.
+#: Most bytes of benchmark text sent to the tasks at once, unless a single item has more.
 BENCHMARK_BYTES = 64 << 20
 
 #: A to Z become lower case; of other ASCII only a to z and 0 to 9 stay; each byte of other characters stays.
@@ -99,6 +100,22 @@ class Shard:
                     yield row, (item_id, j // 4, start, length // 4)
 
 
+def benchmark_parts(items: DataFrame) -> Iterator[list[tuple[str | None, str | None]]]:
+    """The items (id, text) in order, in parts of at most BENCHMARK_BYTES."""
+    if (items.agg(F.sum(F.octet_length("item"))).first()[0] or 0) <= BENCHMARK_BYTES:
+        yield [tuple(r) for r in items.collect()]
+        return
+    part, size = [], 0
+    for item_id, text in items.toLocalIterator():
+        more = len((text or "").encode())
+        if part and size + more > BENCHMARK_BYTES:
+            yield part
+            part, size = [], 0
+        part.append((item_id, text))
+        size += more
+    yield part
+
+
 def find_matches(df: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
                  window: int = WINDOW, out: str = "contamination") -> DataFrame:
     """Add column ``out``: the number of words and all longest verbatim matches with benchmark items.
@@ -106,12 +123,23 @@ def find_matches(df: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     A match is at least ``window`` words long, or the whole of a shorter item.
     Positions count words from 0. NULL and wordless texts match nothing; items
     that repeat are each reported. A column already named ``out`` is replaced.
+    Between the parts of a large benchmark, ``df`` is checkpointed.
     """
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("item"))
-    size = items.agg(F.sum(F.octet_length("item"))).first()[0] or 0
-    if size > BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; pass it in parts of at most {BENCHMARK_BYTES}")
-    shared = df.sparkSession.sparkContext.broadcast(Benchmark([tuple(r) for r in items.collect()], window))
+    more = "_more_" + "_".join(df.columns)
+    found = None
+    for part in benchmark_parts(items):
+        matched = matcher(df.sparkSession.sparkContext.broadcast(Benchmark(part, window)))
+        if found is None:
+            found = df.withColumn(out, matched(F.col(text)))
+        else:
+            both = F.concat(F.col(out)["matches"], F.col(more)["matches"])
+            found = found.checkpoint().withColumn(more, matched(F.col(text))).withColumn(out, F.col(out).withField("matches", both)).drop(more)
+    return found
+
+
+def matcher(shared: Broadcast[Benchmark]) -> Callable[[Column], Column]:
+    """A function of a text column that gives its matches with the benchmark."""
 
     @F.arrow_udf(MATCHES)
     def matched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -133,7 +161,7 @@ def find_matches(df: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     i32 = pa.int32()
     match = pa.struct([("item_id", pa.string()), ("item_start", i32), ("start", i32), ("length", i32)])
     matched_type = pa.struct([("n_words", i32), ("matches", pa.list_(match))])
-    return df.withColumn(out, matched(F.col(text)))
+    return matched
 
 
 def remove_contaminated(df: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

@@ -70,11 +70,16 @@ def test_longest_matches(spark):
     assert decontaminate.remove_contaminated(df, benchmark.limit(0)).count() == 5
 
 
-def test_oversized_benchmark_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(decontaminate, "BENCHMARK_BYTES", 5)
-    items = spark.createDataFrame([(1, "more than five bytes")], "item_id long, text string")
-    with pytest.raises(ValueError, match="parts"):
-        decontaminate.find_matches(items, items)
+def test_large_benchmark_is_matched_in_parts(spark, monkeypatch):
+    items = [(i, " ".join(words)) for i, words in enumerate(_passages(9, 7, 30, 10**6))] + [(7, None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = [(f"{items[a][1]} between {items[b][1]}",) for a in range(7) for b in range(7)] + [("clean",), (None,)]
+    df = spark.createDataFrame(texts, "text string")
+    whole = sorted(map(repr, decontaminate.find_matches(df, benchmark).collect()))
+    monkeypatch.setattr(decontaminate, "BENCHMARK_BYTES", 600)
+    assert len(list(decontaminate.benchmark_parts(benchmark.select("item_id", F.col("text").alias("item"))))) > 2
+    assert sorted(map(repr, decontaminate.find_matches(df, benchmark).collect())) == whole
+    assert decontaminate.remove_contaminated(df, benchmark).count() == 2
 
 
 def _near_copies() -> list[tuple[int | None, str | None]]:
