@@ -22,9 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.components import components
-from kiln.llm.linked_groups import connections
-from kiln.llm.ngram_join import common_tokens, row_key, sampled_tokens, shingles
+from kiln.llm.linked_groups import Grouping, connected_parts, connections, first_reached
+from kiln.llm.ngram_join import connected_sets, row_key, sampled_tokens, shingles
 from kiln.llm.tables import read_table
 
 WORDS = 2
@@ -50,22 +49,9 @@ def least_matches(coordinates: int, threshold: int, missed: float) -> int:
     return coordinates
 
 
-def first_reached(count: int, alike_to: callable) -> np.ndarray:
-    """For each of ``count`` items, the first item connected to it; ``alike_to(i, others)`` marks those alike to item i."""
-    first, open_items = np.full(count, -1), np.arange(count)
-    while len(open_items):
-        start, open_items = open_items[0], open_items[1:]
-        first[start] = start
-        reached = [start]
-        while reached and len(open_items):
-            alike = alike_to(reached.pop(), open_items)
-            reached += open_items[alike].tolist()
-            first[open_items[alike]] = start
-            open_items = open_items[~alike]
-    return first
+def alike_signatures(matches: int) -> Grouping:
+    """Groups signatures that agree in at least ``matches`` coordinates."""
 
-
-def alike_signatures(matches: int) -> callable:
     def grouping(signatures: list[bytes]) -> np.ndarray:
         values = np.frombuffer(b"".join(signatures), np.uint16).reshape(len(signatures), -1)
         return first_reached(len(values), lambda i, others: (values[others] == values[i]).sum(axis=1) >= matches)
@@ -73,16 +59,6 @@ def alike_signatures(matches: int) -> callable:
     return grouping
 
 
-def alike_texts(n: int, threshold: int) -> callable:
-    def grouping(texts: list[bytes]) -> np.ndarray:
-        sets = [shingles(text.lower(), n) for text in texts]
-        sizes = np.array([len(s) for s in sets])
-        shared = common_tokens(sets)
-        return first_reached(len(sets), lambda i, others: 100 * shared[i, others].astype(np.int64) >= threshold * (sizes[i] + sizes[others] - shared[i, others].astype(np.int64)))
-
-    return grouping
-
-
 def with_sets(df: DataFrame, text: str, key: str, n: int, coordinates: int) -> DataFrame:
     """For each row: key, place (its key and text), size of its set, node (the set's digest), MinHash values and their low bits."""
 
@@ -109,7 +85,7 @@ def candidate_groups(nodes: DataFrame, coordinates: int, threshold: int, missed:
     shared = posted.join(lengths, "list").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("length", "list"))).alias("lists"))
     short = F.slice("lists", 1, F.size("lists") - (matches - 1))
     members = shared.filter(F.size("lists") >= matches).select("node", F.explode(F.transform(short, lambda x: x["list"])).alias("group")).join(nodes.select("node", F.col("marks").alias("content")), "node")
-    return components(connections(members, F.lit(1 / SIGNATURES), alike_signatures(matches)), "node", "peer")
+    return connected_parts(connections(members, F.lit(1 / SIGNATURES), alike_signatures(matches)))
 
 
 def near_duplicate_sets(df: DataFrame, text: str = "text", key: str = "doc_id", n: int = WORDS, threshold: int = THRESHOLD, coordinates: int = COORDINATES, missed: float = MISSED) -> DataFrame:
@@ -130,7 +106,7 @@ def near_duplicate_sets(df: DataFrame, text: str = "text", key: str = "doc_id",
     texts = df.select(row_key(F.md5(text), F.col(key)).alias("place"), F.col(text).cast("binary").alias("content"))
     members = texts.join(wanted, "place").groupBy("place", "node", F.col("root").alias("group")).agg(F.first("content").alias("content"))
     weight = F.greatest(F.lit(1 / TEXTS), F.length("content") / BYTES)
-    linked = components(connections(members, weight, alike_texts(n, threshold)), "node", "peer")
+    linked = connected_parts(connections(members, weight, lambda texts: connected_sets([shingles(t.lower(), n) for t in texts], threshold / 100)))
 
     placed = nodes.select("node", "first").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.groupBy("root").agg(F.min("first")["key"].alias("component"))
