@@ -31,9 +31,10 @@ BEST = 2000
 #: Characters that end a piece of text; no phrase runs across them.
 BREAKS = r"[.,;:!?\n\x0B\x0C\r]+"
 
-#: Words that a task counts at once, and phrases it returns at once.
-HELD = 1 << 21
-RETURNED = 1 << 16
+#: Texts that a task cuts at once, words that it counts at once, and phrases that it returns at once.
+TEXTS = 64
+HELD = 1 << 20
+RETURNED = 1 << 14
 
 
 def words_of(texts: pa.Array) -> pa.Array:
@@ -85,14 +86,15 @@ def phrase_counts(df: DataFrame, text: str, group: str, longest: int) -> DataFra
                 part = runs[a : a + RETURNED]
                 phrases = pc.binary_join_element_wise(*(words.take(pa.array(c)) for c in part.T), pa.scalar(" ", pa.large_string()))
                 yield rows(group, part.shape[1], phrases, counts[a : a + RETURNED])
+        pa.default_memory_pool().release_unused()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[pa.Array]] = {}
         for batch in batches:
             for group in pc.unique(batch["group"]).to_pylist():
                 texts = batch.filter(pc.equal(batch["group"], group))["text"]
-                for a in range(0, len(texts), 256):
-                    held.setdefault(group, []).append(words_of(texts.slice(a, 256)))
+                for a in range(0, len(texts), TEXTS):
+                    held.setdefault(group, []).append(words_of(texts.slice(a, TEXTS)))
                     if sum(map(len, held[group])) > HELD:
                         yield from counted(group, held.pop(group))
         for group in held:
