@@ -21,14 +21,19 @@ from kiln.plans import checks as K
 from kiln.plans import customer_history as H
 from kiln.plans import customer_reports as CR
 from kiln.plans import intake as I
+from kiln.plans import key_proposals as P
 from kiln.plans import loads as L
+from kiln.plans import margins as M
 from kiln.plans import reports as R
 from kiln.plans import silver as S
 from kiln.plans.gold import Warehouse, sales_with_product_versions
+from kiln.plans.load_volumes import volume_alerts
+from kiln.plans.run_versions import publish_runs, sales_by_country_of_runs
 from kiln.sources.raw import raw_path, read_all_raw, read_raw, spread
 from kiln.session import new_work_dir
 from kiln.sources.schemas import CUSTOMER_LOADS, EXTRACT_LINES, RAW_TABLES
 from kiln.sources.storage import TableStore
+from kiln.sources.versions import VersionedTables
 
 RUN_AS_OF = "2026-01-01 00:00:00"
 
@@ -471,3 +476,30 @@ def products_bought_together(spark: SparkSession, root: str, as_of: str = RUN_AS
 def repurchase_likelihood(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """The chance that each customer orders again in the next half-year, learned from the half-year before."""
     return CR.repurchase_likelihood(warehouse(spark, root, as_of).fact_sales, f"{new_work_dir(spark, 'repurchase')}/model")
+
+
+# ---- runs over time, keys and volumes ------------------------------------------------
+
+
+def sales_as_of_run(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Publish the star schema for each daily customer load; return customers and sales by country as each run showed them."""
+    store = VersionedTables(spark, new_work_dir(spark, "runs"))
+    publish_runs(store, read_all_raw(spark, root), _customer_loads(spark, root), as_of)
+    return sales_by_country_of_runs(store)
+
+
+def erp_key_proposals(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """For ERP customer numbers without a CRM customer, the number that they are a typing error away from."""
+    return P.erp_key_proposals(silver_customers(spark, root, as_of), silver_demographics(spark, root, as_of), silver_locations(spark, root, as_of))
+
+
+def load_volume_alerts(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Landed lines per store and day against what is usual for the weekday."""
+    return volume_alerts(_lines(spark, root))
+
+
+def product_margin_quantiles(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Percentiles of line margin per product and month, quarter and year, from stored daily summaries."""
+    path = f"{new_work_dir(spark, 'margins')}/daily"
+    M.daily_margins(warehouse(spark, root, as_of).flat_sales).write.parquet(path)
+    return M.margin_quantiles(spark.read.parquet(path))

@@ -6,7 +6,7 @@ counts when its order date is known and its file landed at most
 dropped by that rule, not by arrival accident.
 
 State is kept per (order date, event time, order number) under a watermark
-of ``max_late_days`` days on the event time, so it is evicted once no
+one day longer than ``max_late_days`` on the event time, so it is evicted once no
 counting line can still arrive. The event time is the earlier of the order
 day and the landing day: a counting line is never older than its landing
 day minus ``max_late_days``, and each run reads all new files at once, so
@@ -67,8 +67,9 @@ def run_daily_totals(spark: SparkSession, layout: IntakeLayout, max_late_days: i
         F.col("sls_order_dt").isNotNull() & (F.datediff(landed_day, F.col("sls_order_dt")) <= max_late_days)
     )
     event_day = F.least(F.col("sls_order_dt"), landed_day)
+    # Spark also drops what is exactly as old as the watermark, so the state is kept a day longer than lines count
     timed = counted.withColumn("event_time", F.to_timestamp(event_day)).withWatermark(
-        "event_time", f"{max_late_days} days"
+        "event_time", f"{max_late_days + 1} days"
     )
     unique = timed.dropDuplicatesWithinWatermark(["file_name", "line_no"])
     groups = unique.groupBy(F.col("sls_order_dt").alias("order_date"), "event_time", "sls_ord_num").agg(
