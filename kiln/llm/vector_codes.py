@@ -68,6 +68,14 @@ class Tree:
         return 2 if level + 1 < len(self.starts) else 1
 
 
+def entry_tree(book: np.ndarray) -> Tree:
+    """A tree with one entry in each leaf; the last entry fills what a full tree lacks."""
+    numbers = np.minimum(np.arange(1 << (len(book) - 1).bit_length()), len(book) - 1)
+    tree = Tree(book[numbers], 1)
+    tree.order = numbers[tree.order]
+    return tree
+
+
 def groups_of(keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys starts."""
     return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
@@ -76,8 +84,8 @@ def groups_of(keys: np.ndarray) -> np.ndarray:
 def assign(parts: Tree, entries: Tree) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nearest entry of every part (ties: the smallest), and the sum and count of each entry's parts."""
     chosen = np.empty(len(parts.points), np.int64)
-    sums = np.zeros((len(entries.points), parts.points.shape[1]), parts.points.dtype)
-    counts = np.zeros(len(entries.points), np.int64)
+    sums = np.zeros((entries.order.max() + 1, parts.points.shape[1]), parts.points.dtype)
+    counts = np.zeros(len(sums), np.int64)
     node, entry, level, depth = np.zeros(1, np.int64), np.zeros(1, np.int64), 0, 0
     while True:
         low, high = parts.low[level][node], parts.high[level][node]
@@ -144,7 +152,7 @@ def assigned(column: pa.Array, codebooks: np.ndarray) -> Iterator[tuple[np.ndarr
     """For each part position: its parts, its codebook, and what ``assign`` finds."""
     vectors, books = same_kind(matrix(column), exact(codebooks))
     for rows, book in zip(np.split(vectors, len(books), axis=1), books):
-        yield rows, book, *assign(Tree(rows, LEAF), Tree(book, 1))
+        yield rows, book, *assign(Tree(rows, LEAF), entry_tree(book))
 
 
 def whole_vectors(df: DataFrame, vector: str, parts: int, scale: int, name: str) -> DataFrame:
