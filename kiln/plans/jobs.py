@@ -26,6 +26,7 @@ from kiln.plans import loads as L
 from kiln.plans import margins as M
 from kiln.plans import reports as R
 from kiln.plans import silver as S
+from kiln.plans.dependencies import column_dependencies as find_dependencies
 from kiln.plans.gold import Warehouse, sales_with_product_versions
 from kiln.plans.load_volumes import volume_alerts
 from kiln.plans.run_versions import publish_runs, sales_by_country_of_runs
@@ -503,3 +504,8 @@ def product_margin_quantiles(spark: SparkSession, root: str, as_of: str = RUN_AS
     path = f"{new_work_dir(spark, 'margins')}/daily"
     M.daily_margins(warehouse(spark, root, as_of).flat_sales).write.parquet(path)
     return M.margin_quantiles(spark.read.parquet(path))
+
+
+def column_dependencies(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Rules that the raw tables obey, with their exceptions; the rows that break them are stored."""
+    return find_dependencies(spark, read_all_raw(spark, root), new_work_dir(spark, "dependencies"))
