@@ -55,7 +55,8 @@ class Benchmark:
                 numbers = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in found]
                 self.items.append((item_id, np.array(numbers, ">u4").tobytes(), min(window, len(numbers))))
         self.shortest = min((n for _, _, n in self.items), default=0)
-        self.longest = max((len(b) for _, b, _ in self.items), default=0)
+        #: Bytes of a suffix that a search compares; longer matches are read on from there.
+        self.deepest = 4 * max((n for _, _, n in self.items), default=0)
 
 
 class Shard:
@@ -82,7 +83,7 @@ class Shard:
             return
         text = np.concatenate(self.parts).astype(">u4").tobytes()
         places = np.concatenate(self.places, axis=1)
-        depth = self.benchmark.longest
+        depth = self.benchmark.deepest
         order = sorted(range(self.size), key=lambda i: text[4 * i : 4 * i + depth])
         for item_id, item, window in self.benchmark.items:
             for j in range(0, len(item) - 4 * window + 4, 4):
