@@ -136,3 +136,14 @@ def test_ages_and_bands(spark):
     run_day = F.lit("2026-01-01").cast("date")
     out = df.select(D.whole_years_between("b", run_day).alias("age")).select("age", D.ten_year_band(F.col("age")))
     assert [tuple(r) for r in out.collect()] == [(36, 30), (35, 30), (25, 20), (99, 90)]
+
+
+def test_cleansed_erp_rows(spark):
+    """Prefixes go once and in any case, future birth dates go, codes and countries are spelled out."""
+    day = dt.date(1980, 5, 17)
+    demographics = [("NASCU1", day, " f"), ("nasCU2", dt.date(2026, 1, 2), "MALE"), ("NASNASCU3", dt.date(2026, 1, 1), "U"), (" NASCU4", None, None)]
+    found = S.silver_demographics(spark.createDataFrame(demographics, "cid STRING, bdate DATE, gen STRING"), AS_OF).collect()
+    assert [tuple(r)[:3] for r in found] == [("CU1", day, "Female"), ("CU2", None, "Male"), ("NASCU3", dt.date(2026, 1, 1), "N/A"), (" NASCU4", None, "N/A")]
+    locations = [("CU-1", "DE"), ("C-U-2", " usa "), ("CU3", ""), ("CU4 ", None), (None, "France ")]
+    found = S.silver_locations(spark.createDataFrame(locations, "cid STRING, cntry STRING")).collect()
+    assert [tuple(r) for r in found] == [("CU1", "Germany"), ("CU2", "United States"), ("CU3", "N/A"), ("CU4 ", "N/A"), (None, "France")]

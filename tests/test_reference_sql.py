@@ -9,19 +9,22 @@ from __future__ import annotations
 import datetime
 import decimal
 import os
+from functools import reduce
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kiln.plans import jobs, reference_sql
+from kiln.plans.silver import silver_customers
 from kiln.sources.schemas import RAW_TABLES
 
 TABLES = RAW_TABLES + ["sales_extract_lines", "crm_cust_loads"]
 FOLDERS = ["sf0.001", "odd"]
 # Jobs whose rules react to NULLs, repeats and repeated keys; they also run over the odd tables.
 ODD_JOBS = [
-    "silver_customers", "silver_products", "silver_sales", "silver_demographics", "silver_locations",
-    "flat_sales", "unaligned_demographic_keys",
+    "silver_sales", "flat_sales", "unaligned_demographic_keys",
     "unaligned_location_keys", "erp_duplicate_keys", "product_start_ties", "product_number_conflicts",
     "customer_id_issues", "sales_extract_parse", "sales_extract_quarantine", "replayed_extract_files",
     "raw_column_profile", "customer_segments", "category_rollup", "late_extract_rows",
@@ -45,6 +48,14 @@ def _rows(rows):
     return sorted(repr(tuple(_norm(v) for v in r)) for r in rows)
 
 
+def loaded_customers(spark, folder):
+    """Every daily extract cleansed as the customer master is."""
+    loads = spark.read.parquet(f"{folder}/crm_cust_loads.parquet")
+    days = [r[0] for r in loads.select("load_date").distinct().collect()]
+    cleansed = [silver_customers(loads.filter(F.col("load_date") == day), jobs.RUN_AS_OF).withColumn("load_date", F.lit(day)) for day in days]
+    return reduce(DataFrame.union, cleansed)
+
+
 @pytest.fixture(scope="module")
 def duck(spark, data_dir):
     cons = {}
@@ -52,8 +63,9 @@ def duck(spark, data_dir):
         con = duckdb.connect()
         for t in TABLES:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, folder, t)}.parquet')")
-        for t in reference_sql.STAR_TABLES:
+        for t in reference_sql.GIVEN_TABLES:
             con.register(t, getattr(jobs, t)(spark, os.path.join(data_dir, folder)).toArrow())
+        con.register("loaded_customers", loaded_customers(spark, os.path.join(data_dir, folder)).toArrow())
         cons[folder] = con
     return cons
 
