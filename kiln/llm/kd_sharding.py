@@ -6,9 +6,9 @@ target bytes. So rows that are alike end up together, and shards are equally
 large however skewed the data is.
 
 Medians are found from histograms: sums of weights by node and value range,
-refined only around the median. Rows with equal values and an equal text stay
-on one side unless they alone would unbalance the split; then they are dealt
-by a hash of the row. No task sees all rows of a node.
+refined only around the median. Rows with an equal text stay on one side, and so
+in one shard, unless together they are larger than a shard; then they are dealt by
+a hash of the row. No task sees all rows of a node.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ NEAR = 0.002
 #: A position is 62 bits: 10 of the dimension's value, 32 of the text's CRC, 20 of the row's hash; it is read 10 or 11 bits at a time.
 DIGITS = ((52, 10), (41, 11), (30, 11), (20, 10), (10, 10), (0, 10))
 
+#: Rows that agree in all bits above these have an equal text.
+ROW_BITS = 20
+
 ROWS_PER_SLOT_GROUP = 1_000_000
 
 
@@ -56,10 +59,10 @@ def along(dimensions: list[str]) -> Column:
     return F.element_at(F.array(*[F.col(f"at_{d}") for d in dimensions]), F.col("dimension") + 1)
 
 
-def medians(points: DataFrame, dimensions: list[str]) -> DataFrame:
+def medians(points: DataFrame, dimensions: list[str], share: float) -> DataFrame:
     """For each node its widest dimension and the position at which the upper half of its weight begins.
 
-    The driver sees one row for each node and step, never sums by value.
+    Equal texts of up to ``share`` bytes together are not cut apart. The driver sees one row for each node and step, never sums by value.
     """
     spread = [F.struct((F.max(d) - F.min(d)).alias("width"), F.lit(-i).alias("order")) for i, d in enumerate(dimensions)]
     widest = F.greatest(*spread) if len(spread) > 1 else spread[0]
@@ -84,7 +87,7 @@ def medians(points: DataFrame, dimensions: list[str]) -> DataFrame:
             below, above = node["wanted"] - (r["upto"] - r["here"]), r["upto"] - node["wanted"]
             node["wanted"] = below
             node["cut"] += r["digit"] << shift
-            if min(below, above) <= node["near"]:
+            if min(below, above) <= node["near"] or (shift == ROW_BITS and r["here"] <= share):
                 node["cut"] += (above < below) << shift
                 unsettled.remove(r["node"])
     return table(nodes).drop("wanted")
@@ -105,7 +108,7 @@ def kd_shards(df: DataFrame, dimensions: list[str], weight: str, fingerprint: st
     for _ in range(levels):
         if count:
             side = (along(dimensions) >= F.col("cut")).cast("int")
-            points = points.join(medians(points, dimensions), "node").withColumn("node", 2 * F.col("node") + side).drop("dimension", "cut")
+            points = points.join(medians(points, dimensions, total / 2**levels), "node").withColumn("node", 2 * F.col("node") + side).drop("dimension", "cut")
     groups = max(64, math.ceil((count or 0) / ROWS_PER_SLOT_GROUP))
     placed = points.select("row", F.col("node").alias("shard"), F.pmod(F.xxhash64("row", F.lit(1)), F.lit(groups)).alias("group"))
     before = F.coalesce(F.sum("n").over(Window.partitionBy("shard").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
