@@ -26,6 +26,7 @@ from kiln.plans import loads as L
 from kiln.plans import margins as M
 from kiln.plans import reports as R
 from kiln.plans import silver as S
+from kiln.plans.demand import demand_forecast
 from kiln.plans.dependencies import column_dependencies as find_dependencies
 from kiln.plans.gold import Warehouse, sales_with_product_versions
 from kiln.plans.load_volumes import volume_alerts
@@ -479,6 +480,11 @@ def repurchase_likelihood(spark: SparkSession, root: str, as_of: str = RUN_AS_OF
     return CR.repurchase_likelihood(warehouse(spark, root, as_of).fact_sales, f"{new_work_dir(spark, 'repurchase')}/model")
 
 
+def product_demand_forecast(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Units of each product that the next half-year is expected to need, by month, beside those really sold."""
+    return demand_forecast(warehouse(spark, root, as_of).fact_sales, f"{new_work_dir(spark, 'demand')}/model")
+
+
 # ---- runs over time, keys and volumes ------------------------------------------------
 
 
