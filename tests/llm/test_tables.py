@@ -47,6 +47,15 @@ def test_shards_are_equally_large(spark):
     assert kd_sharding.kd_shards(df.limit(0), ["size"], "size", "print", "row").collect() == []
 
 
+def test_equal_texts_share_a_shard(spark):
+    """Few rows, all in pairs, so that every median falls on a pair."""
+    df = spark.createDataFrame([(i, 100 + i // 2 % 5, i // 2) for i in range(60)], "row long, size long, print long")
+    shards = defaultdict(set)
+    for r in kd_sharding.kd_shards(df, ["size"], "size", "print", "row", shards=4).collect():
+        shards[r.print].add(r.shard)
+    assert all(len(s) == 1 for s in shards.values()) and len(set.union(*shards.values())) == 4
+
+
 def test_longest_rule_wins(spark):
     urls = {
         "http://A.Example.ORG/es/1?x": ("block", "example.org/es/"), "x://org/en": ("allow", "org/"), "http://org": (None, None), "http://borg/": (None, None),
