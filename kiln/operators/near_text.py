@@ -31,11 +31,14 @@ def within_two_edits(left: DataFrame, right: DataFrame, left_text: str, right_te
     """Pairs of distinct texts that at most two insertions, deletions or replacements turn into each other, with their ``edits``.
 
     Only texts that share a neighbour are compared, never all pairs. NULL
-    matches nothing.
+    matches nothing. A side is many times larger with its neighbourhoods than
+    Spark estimates, so neighbourhoods are made in as many tasks as a shuffle has,
+    and the join is a merge join, which never broadcasts a side.
     """
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sides = [
-        df.select(F.col(name)).dropna().distinct().withColumn("_near", F.explode(neighbourhood(F.col(name))))
+        df.select(F.col(name)).dropna().repartition(tasks, name).distinct().withColumn("_near", F.explode(neighbourhood(F.col(name))))
         for df, name in ((left, left_text), (right, right_text))
     ]
-    met = sides[0].join(sides[1], "_near").select(left_text, right_text).distinct()
+    met = sides[0].join(sides[1].hint("merge"), "_near").select(left_text, right_text).distinct()
     return met.withColumn("edits", F.levenshtein(left_text, right_text, 2)).filter("edits >= 0")

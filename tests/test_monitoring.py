@@ -48,6 +48,12 @@ def test_all_near_texts_are_found(spark):
     assert found == {(a, b, edits(a, b)) for a in left for b in right if edits(a, b) <= 2}
 
 
+def test_neighbourhoods_are_not_broadcast(spark):
+    """They are many times larger than the texts that they are made from."""
+    texts = spark.createDataFrame([("ab",), ("abc",)], "l STRING")
+    assert "BroadcastExchange" not in within_two_edits(texts, texts.toDF("r"), "l", "r")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_proposals_for_stray_keys(spark):
     customers = spark.createDataFrame([("CU100",), ("CU200",), ("cu9 ",), (None,)], "cst_key STRING")
     keys = lambda *k: spark.createDataFrame([(x,) for x in k], "cid STRING")
