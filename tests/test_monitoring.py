@@ -54,6 +54,14 @@ def test_neighbourhoods_are_not_broadcast(spark):
     assert "BroadcastExchange" not in within_two_edits(texts, texts.toDF("r"), "l", "r")._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_by_rule_are_not_broadcast(spark):
+    """They are many times more than the rows of the table."""
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "c")], "k INT, v STRING")
+    broken = DP.rows_that_break(rows, [DP.Rule(("k",), "v")])
+    assert "BroadcastExchange" not in broken._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in broken.collect()] == [("k", "v", '{"k":1,"v":"b"}')]
+
+
 def test_proposals_for_stray_keys(spark):
     customers = spark.createDataFrame([("CU100",), ("CU200",), ("cu9 ",), (None,)], "cst_key STRING")
     keys = lambda *k: spark.createDataFrame([(x,) for x in k], "cid STRING")
