@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm.tables import read_table
+from kiln.session import new_work_dir
 
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
@@ -62,7 +63,10 @@ def train(labelled: DataFrame) -> PipelineModel | None:
         return None
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
     regression = LogisticRegression(maxIter=25, regParam=0.01, probabilityCol="chances", predictionCol="blocked")
-    return PipelineModel([hashing, regression.fit(hashing.transform(rows).coalesce(1))])
+    # A fitted model holds on to its session, which can't be sent to tasks once a write was observed; a loaded one doesn't.
+    path = f"{new_work_dir(labelled.sparkSession, 'url_filter')}/model"
+    PipelineModel([hashing, regression.fit(hashing.transform(rows).coalesce(1))]).save(path)
+    return PipelineModel.load(path)
 
 
 def judge(df: DataFrame, rules: dict[str, str], labelled: DataFrame | None = None, url: str = "url") -> DataFrame:
