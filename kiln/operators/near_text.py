@@ -32,8 +32,7 @@ def within_two_edits(left: DataFrame, right: DataFrame, left_text: str, right_te
 
     Only texts that share a neighbour are compared, never all pairs. NULL
     matches nothing. A side is many times larger with its neighbourhoods than
-    Spark estimates, so neighbourhoods are made in as many tasks as a shuffle has,
-    and the join is a merge join, which never broadcasts a side.
+    Spark estimates, so the join is a merge join, which never broadcasts one.
     """
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sides = [
