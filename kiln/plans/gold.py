@@ -141,6 +141,19 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     return _attach_dimensions(sales, customers, products, ["customer_key"], ["product_key"]).select(*FACT_COLUMNS)
 
 
+def lines_with_product_keys(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """``fact_sales`` with the id of each line's customer, as ``customer_id``, in place of the surrogate key."""
+    prod = products.select(C.match_key("product_number").alias("_prod_key"), "product_key")
+    named = lookup_join(sales, prod, C.match_key("sls_prd_key"), "_prod_key").withColumnsRenamed(BUSINESS_NAMES)
+    return named.withColumnRenamed("sls_cust_id", "customer_id").select(*["customer_id" if c == "customer_key" else c for c in FACT_COLUMNS])
+
+
+def with_customer_keys(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """``fact_sales`` from ``lines_with_product_keys``; unmatched lines keep NULL keys."""
+    cust = customers.select(C.match_key("customer_id").alias("_cust_key"), "customer_key")
+    return lookup_join(lines, cust, C.match_key("customer_id"), "_cust_key").select(*FACT_COLUMNS)
+
+
 def flat_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One wide row per fact line with customer and product attributes.
 

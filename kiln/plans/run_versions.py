@@ -12,33 +12,47 @@ from kiln.plans import silver as S
 from kiln.sources.schemas import GOLD
 from kiln.sources.versions import VersionedTables
 
+#: Order lines as stored: the fact with the id of the customer in place of the key.
+LINES = GOLD["fact_sales"].replace("customer_key BIGINT", "customer_id STRING")
+
 
 def publish_runs(store: VersionedTables, raw: dict[str, DataFrame], loads: DataFrame, as_of: str) -> None:
     """Publish the star schema once for each ``load_date`` of ``loads``, in date order.
 
     That day's rows of ``loads`` stand for the customer master. Runs already
     published are left as they are, so a stopped job goes on where it ended.
-    Lines and products are cleansed once for all runs.
+    Products and order lines don't depend on the day, so they are written once
+    and named by every run. Only the surrogate keys of customers shift from run
+    to run; ``fact_of_run`` gives a run's lines the keys of its own customers.
     """
     dates = [str(r[0]) for r in loads.select("load_date").distinct().orderBy("load_date").collect()]
-    waiting = [d for d in dates if d not in set(store.versions())]
+    published = set(store.versions())
+    waiting = [d for d in dates if d not in published]
     if not waiting:
         return
     demographics, locations = S.silver_demographics(raw["erp_cust_az12"], as_of), S.silver_locations(raw["erp_loc_a101"])
     products = G.dim_products(S.silver_products(raw["crm_prd_info"], as_of), S.silver_categories(raw["erp_px_cat_g1v2"], as_of))
-    sales = S.silver_sales(raw["crm_sales_details"], as_of).checkpoint()
+    lines = G.lines_with_product_keys(S.silver_sales(raw["crm_sales_details"], as_of), products)
+    shared = {"dim_products": store.write("dim_products", products), "fact_sales": store.write("fact_sales", lines)}
     for day in waiting:
         master = loads.filter(F.col("load_date") == F.lit(day).cast("date")).drop("load_date")
         customers = G.dim_customers(S.silver_customers(master, as_of), demographics, locations)
-        tables = {"dim_customers": customers, "dim_products": products, "fact_sales": G.fact_sales(sales, customers, products)}
-        store.publish(day, {name: store.write(name, df) for name, df in tables.items()})
+        store.publish(day, shared | {"dim_customers": store.write("dim_customers", customers)})
+
+
+def fact_of_run(store: VersionedTables, day: str | None = None) -> DataFrame:
+    """The sales fact as the run of ``day`` published it, by default the latest."""
+    day = day or store.versions()[-1]
+    lines = store.read("fact_sales", LINES, day)
+    return G.with_customer_keys(lines, store.read("dim_customers", GOLD["dim_customers"], day))
 
 
 def sales_by_country(customers: DataFrame, fact: DataFrame) -> DataFrame:
     """Customers, lines and sales amount per customer country; lines without a customer count under NULL."""
-    sold = fact.join(customers.select("customer_key", "country"), "customer_key", "left")
-    rows = customers.select("country", F.lit(1).alias("customers"), F.lit(0).alias("lines"), F.lit(None).cast("int").alias("sales_amount")).union(
-        sold.select("country", F.lit(0), F.lit(1), "sales_amount")
+    bought = fact.groupBy("customer_key").agg(F.count("*").alias("lines"), F.sum("sales_amount").alias("sales_amount"))
+    sold = bought.join(customers.select("customer_key", "country"), "customer_key", "left")
+    rows = customers.select("country", F.lit(1).alias("customers"), F.lit(0).alias("lines"), F.lit(None).cast("long").alias("sales_amount")).union(
+        sold.select("country", F.lit(0), "lines", "sales_amount")
     )
     return rows.groupBy("country").agg(*[F.sum(c).alias(c) for c in ("customers", "lines", "sales_amount")])
 
@@ -46,7 +60,7 @@ def sales_by_country(customers: DataFrame, fact: DataFrame) -> DataFrame:
 def sales_by_country_of_runs(store: VersionedTables) -> DataFrame:
     """``sales_by_country`` of every published run, with its ``load_date``."""
     reports = [
-        sales_by_country(*(store.read(t, GOLD[t], day) for t in ("dim_customers", "fact_sales"))).select(F.lit(day).cast("date").alias("load_date"), "*")
+        sales_by_country(store.read("dim_customers", GOLD["dim_customers"], day), fact_of_run(store, day)).select(F.lit(day).cast("date").alias("load_date"), "*")
         for day in store.versions()
     ]
     nothing = store.spark.createDataFrame([], "load_date DATE, country STRING, customers BIGINT, lines BIGINT, sales_amount BIGINT")

@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 
 from kiln.plans import key_repair as KR
-from kiln.plans.run_versions import sales_by_country
+from kiln.plans.run_versions import fact_of_run, publish_runs, sales_by_country
+from kiln.sources.schemas import CUSTOMER_LOADS, RAW
 from kiln.sources.versions import VersionedTables
 
 
@@ -64,3 +65,16 @@ def test_sales_by_country_of_a_run(spark):
     fact = spark.createDataFrame([(1, 10), (1, None), (None, 5), (3, None)], "customer_key LONG, sales_amount INT")
     assert sorted(map(tuple, sales_by_country(customers, fact).collect()), key=str) == [("France", 2, 2, 10), (None, 1, 2, 5)]
     assert sales_by_country(customers, fact.limit(0)).filter("country = 'France'").collect() == [("France", 2, 0, None)]
+
+
+def test_runs_share_order_lines_and_number_their_own_customers(spark, scratch):
+    rows = {"crm_sales_details": [("A", "P-1", 5, 20140105, 20140106, 20140107, 10, 1, 10), ("B", "P-1", 7, 20140105, 20140106, 20140107, 10, 1, 10)]}
+    raw = {t: spark.createDataFrame(rows.get(t, []), ddl) for t, ddl in RAW.items()}
+    first, second = dt.date(2014, 12, 1), dt.date(2014, 12, 2)
+    customer = lambda day, number: (day, number, f"C{number}", "Ann", "Lee", "S", "F", first)
+    loads = spark.createDataFrame([customer(first, 7), customer(second, 5), customer(second, 7)], CUSTOMER_LOADS)
+    store = VersionedTables(spark, scratch)
+    publish_runs(store, raw, loads, "2015-01-01 00:00:00")
+    keys = [{r.order_number: r.customer_key for r in fact_of_run(store, day).collect()} for day in store.versions()]
+    assert keys == [{"A": None, "B": 1}, {"A": 1, "B": 2}]
+    assert len({str(store.folders(day)["fact_sales"]) for day in store.versions()}) == 1
