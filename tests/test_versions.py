@@ -60,6 +60,18 @@ def test_repair_days(spark, scratch):
     assert (row.customer_repaired_on, row.product_repaired_on) == (dt.date(2014, 12, 2), None)
 
 
+def test_complete_lines_are_not_written_again(spark, scratch):
+    lines = [(order, dt.date(2014, 1, 5), customer, "P", 1) for order, customer in [("A", "1"), ("B", "2"), ("C", "3")]]
+    sales = spark.createDataFrame(lines, "sls_ord_num STRING, sls_order_dt DATE, sls_cust_id STRING, sls_prd_key STRING, sls_sales INT")
+    store = VersionedTables(spark, scratch)
+    KR.start_fact(store, "2014-12-01", sales, *_load(spark, ["1"], [("P", 1)]))
+    before = set(store.folders()["fact"].values())
+    assert KR.apply_load(store, "2014-12-02", *_load(spark, ["2"], [])) == ["2014-01"]
+    written = set(store.folders()["fact"].values()) - before
+    assert sorted(r.order_number for r in spark.read.schema(KR.FACT).parquet(*written).collect()) == ["B", "C"]
+    assert sorted((r.order_number, r.customer_key) for r in KR.repaired_fact(store).collect()) == [("A", 1), ("B", 2), ("C", None)]
+
+
 def test_sales_by_country_of_a_run(spark):
     customers = spark.createDataFrame([(1, "France"), (2, "France"), (3, None)], "customer_key LONG, country STRING")
     fact = spark.createDataFrame([(1, 10), (1, None), (None, 5), (3, None)], "customer_key LONG, sales_amount INT")
