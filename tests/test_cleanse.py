@@ -45,6 +45,13 @@ def test_integer_dates(spark):
     assert flags == [False, False, False, False, False, False, True, False, False]
 
 
+def test_integer_dates_are_computed_without_text(spark):
+    values = {20110430: dt.date(2011, 4, 30), 20110431: None, 20111301: None, 20110001: None, 20110100: None, 21000229: None, 20000229: dt.date(2000, 2, 29), 99991231: dt.date(9999, 12, 31), 2147483647: None}
+    parsed = spark.createDataFrame([(v,) for v in values], "d INT").select("d", D.parse_int_date("d").alias("day"))
+    assert {r.d: r.day for r in parsed.collect()} == values
+    assert "yyyyMMdd" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_due_date_comes_from_ship_date_unless_corrected(spark):
     raw = spark.createDataFrame(
         [("SO1", "AB-1", 1, 20110101, 20110105, 20110110, 10, 1, 10)],
