@@ -87,3 +87,12 @@ def test_repurchase_chance_ignores_later_lines(spark, scratch):
     again = {r.customer_key: r.likelihood for r in CR.repurchase_likelihood(past, os.path.join(scratch, "b")).collect()}
     assert again == pytest.approx({c: r.likelihood for c, r in found.items()})
     assert {r.likelihood for r in CR.repurchase_likelihood(fact.filter("order_date >= '2013-08-01'"), os.path.join(scratch, "c")).collect()} == {0.5}
+
+
+def test_habits_count_orders_without_copying_lines(spark):
+    rows = [(1, "A", "2013-12-31"), (1, "A", "2013-01-01"), (1, "B", "2013-03-01"), (1, None, "2013-12-30"), (1, "C", "2011-01-01"), (1, "D", "2014-01-01")]
+    lines = spark.createDataFrame(rows, "customer_key INT, order_number STRING, day STRING").selectExpr("customer_key", "order_number", "CAST(day AS DATE) AS order_date")
+    habits = CR.habits(lines, "2014-01-01")
+    row = habits.select(*[F.round(F.expm1(c)).cast("int").alias(c) for c in CR.FEATURES]).first()
+    assert tuple(row) == (3, 1, 2, 1, 1096)
+    assert "Expand" not in habits._jdf.queryExecution().optimizedPlan().toString()
