@@ -229,6 +229,11 @@ class Warehouse:
     def fact_sales(self) -> DataFrame:
         return fact_sales(self.silver["crm_sales_details"], self.dim_customers, self.dim_products)
 
+    def store_fact(self, path: str) -> None:
+        """Write the sales fact to a new folder and read it from there, so that several uses share its joins."""
+        self.fact_sales.write.parquet(path)
+        self.__dict__["fact_sales"] = self.fact_sales.sparkSession.read.parquet(path)
+
     @cached_property
     def flat_sales(self) -> DataFrame:
         return flat_sales(self.silver["crm_sales_details"], self.dim_customers, self.dim_products)

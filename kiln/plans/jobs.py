@@ -422,7 +422,9 @@ def silver_quality_suite(spark: SparkSession, root: str, as_of: str = RUN_AS_OF)
 def gold_quality_suite(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Run the thirteen star-schema checks, store each one's rows, and summarise them."""
     out = new_work_dir(spark, "gold_checks")
-    return K.run_suite(spark, K.gold_checks(warehouse(spark, root, as_of)), "gold", out)
+    wh = warehouse(spark, root, as_of)
+    wh.store_fact(f"{out}/fact_sales")
+    return K.run_suite(spark, K.gold_checks(wh), "gold", out)
 
 
 # ---- further reports ---------------------------------------------------------------

@@ -45,3 +45,18 @@ def test_fact_keeps_unmatched_lines(spark):
     )
     rows = gold.fact_sales(sales, *_star(spark)).orderBy("order_number").select("order_number", "customer_key", "product_key", "sales_amount").collect()
     assert [tuple(r) for r in rows] == [("SO1", 1, 2, 5), ("SO2", None, None, None)]
+
+
+def test_stored_fact_is_not_joined_again(spark, scratch):
+    customers, products = _star(spark)
+    sales = spark.createDataFrame(
+        [("SO1", "TN_1", "10", DAY, None, None, 5, 1, 5), ("SO2", None, "11", None, None, None, None, 2, None)],
+        "sls_ord_num string, sls_prd_key string, sls_cust_id string, sls_order_dt date, sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int",
+    )
+    warehouse = gold.Warehouse({}, "2026-01-01 00:00:00")
+    warehouse.__dict__.update(silver={"crm_sales_details": sales}, dim_customers=customers, dim_products=products)
+    joined = warehouse.fact_sales
+    warehouse.store_fact(f"{scratch}/fact")
+    assert sorted(map(str, warehouse.fact_sales.collect())) == sorted(map(str, joined.collect()))
+    assert "Join" in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in warehouse.fact_sales._jdf.queryExecution().optimizedPlan().toString()
