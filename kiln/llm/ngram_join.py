@@ -9,10 +9,13 @@ at the threshold stays together with that probability at every split, which
 fixes how many runs reach the target recall.
 
 Copies of one text are a single node, so a thousand copies cost as much as
-one. Buckets return one link per text, never pairs. A bucket that one task can
-hold also counts the links of each text. A crowded bucket of texts that are all
-alike can't be split by tokens; there only the connections are found, block by
-block through shared pivots (see ``linked_groups``), and links aren't counted.
+one. Buckets return one link per text, never pairs. A crowded bucket of texts
+that are all alike can't be split by tokens; its connections are found block by
+block through shared pivots (see ``linked_groups``).
+
+Linked texts are always in one cluster, so the links of each text are counted
+there: all pairs of a cluster are compared, block by block. That work grows with
+the square of a cluster's size, so it is done only for those who ask for counts.
 """
 
 from __future__ import annotations
@@ -38,7 +41,7 @@ RECALL = 0.99
 DEPTH = 3
 SPLIT_ABOVE = 256
 
-#: Most texts of a bucket that one task compares.
+#: Most texts of a bucket that one task compares, and texts in one block of a cluster.
 BLOCK = 1024
 
 #: Tokens in this many texts of a bucket are counted by matrix products, so many tokens at a time.
@@ -137,8 +140,14 @@ def connected_sets(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     return first_reached(len(sets), lambda i, others: shared[i, others] >= threshold * (sizes[i] + sizes[others] - shared[i, others]) - 1e-9)
 
 
-def compare(group: pa.Table, threshold: float, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of one bucket: the links of each text, and a linked text that joins its cluster.
+def similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Which sets are at or above the threshold, as a matrix."""
+    sizes, shared = np.array([len(s) for s in sets], np.float64), common_tokens(sets)
+    return shared >= threshold * (sizes[:, None] + sizes - shared) - 1e-9
+
+
+def compare(group: pa.Table, threshold: float, n: int) -> np.ndarray:
+    """For each text of one bucket, the first text that links connect it to.
 
     Two texts that shared a bucket in an earlier run were compared there.
     """
@@ -148,25 +157,26 @@ def compare(group: pa.Table, threshold: float, n: int) -> tuple[np.ndarray, np.n
         fresh &= (earlier[:, None] != earlier) | (earlier == 0)
     root = np.arange(len(group))
     if not fresh.any():
-        return np.zeros(len(group), np.int64), root
-    sets = [shingles(t.as_py(), n) for t in group["text"]]
-    sizes = np.array([len(s) for s in sets], np.float64)
-    shared = common_tokens(sets)
-    alike = fresh & (shared >= threshold * (sizes[:, None] + sizes - shared) - 1e-9)
+        return root
+    alike = fresh & similar([shingles(t.as_py(), n) for t in group["text"]], threshold)
     while True:
         least = np.minimum(root, np.where(alike, root, len(root)).min(axis=1))
         if (least == root).all():
-            return alike.sum(axis=1), root
+            return root
         root = least
 
 
-def linked_texts(df: DataFrame, text: str = "text", key: str = "doc_id", n: int = WORDS, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """Clusters of near-duplicate texts: one row for each distinct text that has words.
+def text_clusters(
+    df: DataFrame, text: str = "text", key: str = "doc_id", n: int = WORDS, threshold: float = THRESHOLD, recall: float = RECALL, keep_texts: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Clusters of near-duplicate texts, and the texts that they were found from.
+
+    First: one row for each distinct text that has words.
 
     Columns: ``text_key`` (MD5 of the text), ``first_key`` (its smallest
-    ``key``), ``copies``, ``links`` (other distinct texts at or above the
-    threshold; NULL for a text in a bucket of more than ``BLOCK`` texts) and ``cluster`` (a text_key shared by all texts connected
-    through links).
+    ``key``), ``copies`` and ``cluster`` (a text_key shared by all texts
+    connected through links). Second: ``node`` (a text_key) and ``text`` in bytes
+    of all texts that may have links, stored with ``keep_texts`` to be read again.
     """
     runs = runs_needed(threshold, recall, DEPTH)
     texts = df.select(F.md5(text).alias("text_key"), F.col(key).alias("key"), F.col(text).alias("text")).filter(F.col("text").rlike(r"[^ \t-\r]"))
@@ -188,14 +198,15 @@ def linked_texts(df: DataFrame, text: str = "text", key: str = "doc_id", n: int
     )
     places = without_compared(met, runs)
     firsts = nodes.select(F.col("text_key").alias("node"), F.col("first_key").alias("key")).join(places, "node").checkpoint()
+    same_row = (F.col("t.text_key") == F.col("f.node")) & F.col("t.key").eqNullSafe(F.col("f.key"))
+    met_texts = texts.alias("t").join(firsts.alias("f"), same_row).select("node", "buckets", "places", F.col("text").cast("binary").alias("text"))
+    if keep_texts:
+        met_texts = met_texts.checkpoint()
 
     def members(crowded: bool) -> DataFrame:
         """The texts to compare, once for each of their buckets of that kind."""
         kind = (lambda place: place["texts"] > BLOCK) if crowded else (lambda place: place["texts"] <= BLOCK)
-        wanted = firsts.withColumn("places", F.filter("places", kind)).filter(F.size("places") > 0)
-        same_row = (F.col("t.text_key") == F.col("f.node")) & F.col("t.key").eqNullSafe(F.col("f.key"))
-        found = texts.alias("t").join(wanted.alias("f"), same_row)
-        return found.select("node", "buckets", F.col("text").cast("binary").alias("text"), F.explode("places").alias("place")).select("node", "buckets", "text", "place.run", "place.bucket")
+        return met_texts.select("node", "buckets", "text", F.explode(F.filter("places", kind)).alias("place")).select("node", "buckets", "text", "place.run", "place.bucket")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "bucket"):
@@ -203,26 +214,53 @@ def linked_texts(df: DataFrame, text: str = "text", key: str = "doc_id", n: int
             keep = sorted({name: i for i, name in enumerate(names)}.values())
             if len(keep) < 2:
                 continue
-            links, root = compare(group.take(keep), threshold, n)
+            root = compare(group.take(keep), threshold, n)
             names = [names[i] for i in keep]
-            linked = np.flatnonzero(links).tolist()
+            linked = np.flatnonzero(root != np.arange(len(root))).tolist()
             if linked:
-                yield pa.RecordBatch.from_arrays([pa.array([names[i] for i in linked]), pa.array([names[root[i]] for i in linked]), pa.array(links[linked])], names=["node", "peer", "links"])
+                yield pa.RecordBatch.from_arrays([pa.array([names[i] for i in linked]), pa.array([names[root[i]] for i in linked])], names=["node", "peer"])
 
-    found = members(False).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compared, "node string, peer string, links long").checkpoint()
-    crowded = firsts.filter(F.exists("places", lambda place: place["texts"] > BLOCK)).select(F.col("node").alias("text_key"), F.lit(True).alias("crowded"))
-    pairs = found.select("node", "peer")
-    if not crowded.isEmpty():
+    pairs = members(False).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compared, "node string, peer string").checkpoint()
+    if not firsts.filter(F.exists("places", lambda place: place["texts"] > BLOCK)).isEmpty():
         groups = members(True).select(F.col("bucket").alias("group"), F.col("node").cast("binary").alias("node"), F.col("text").alias("content"))
         through = connections(groups, F.lit(1 / BLOCK), lambda contents: connected_sets([shingles(t, n) for t in contents], threshold))
         pairs = pairs.union(through.select(F.col("node").cast("string"), F.col("peer").cast("string")))
     clusters = components(pairs, "node", "peer").withColumnRenamed("node", "text_key")
-    counts = found.groupBy(F.col("node").alias("text_key")).agg(F.sum("links").alias("links"))
-    links = F.when(F.col("crowded").isNull(), F.coalesce("links", F.lit(0)))
-    return (
-        nodes.drop("tokens").join(clusters, "text_key", "left").join(counts, "text_key", "left").join(crowded, "text_key", "left")
-        .select("text_key", "first_key", "copies", links.alias("links"), F.coalesce("root", "text_key").alias("cluster"))
+    rows = nodes.drop("tokens").join(clusters, "text_key", "left").select("text_key", "first_key", "copies", F.coalesce("root", "text_key").alias("cluster"))
+    return rows, met_texts.select("node", "text")
+
+
+def linked_texts(df: DataFrame, text: str = "text", key: str = "doc_id", n: int = WORDS, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
+    """The rows of ``text_clusters`` with ``links``: the other distinct texts of the cluster at or above the threshold.
+
+    A cluster is dealt to blocks of about ``BLOCK`` texts, and one task compares
+    two of them, or one with itself.
+    """
+    clusters, texts = text_clusters(df, text, key, n, threshold, recall, keep_texts=True)
+    clusters = clusters.checkpoint()
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("texts")).filter("texts > 1")
+    blocks = F.ceil(F.col("texts") / BLOCK).cast("int")
+    placed = clusters.join(sizes, "cluster").select(
+        F.col("text_key").alias("node"), "cluster", blocks.alias("blocks"), F.pmod(F.xxhash64("text_key"), blocks).cast("int").alias("block")
     )
+    dealt = placed.join(texts, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pair = F.least("block", "other"), F.greatest("block", "other")
+    tasks = dealt.select(F.xxhash64("cluster", *pair).alias("task"), "node", "text", "block", "other")
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, "task"):
+            group = group.take(sorted({name: i for i, name in enumerate(group["node"].to_pylist())}.values()))
+            block, other = group["block"].to_numpy(), group["other"].to_numpy()
+            alike = similar([shingles(t.as_py(), n) for t in group["text"]], threshold)
+            if block[0] == other[0]:
+                np.fill_diagonal(alike, False)
+            else:
+                alike &= block[:, None] != block
+            yield pa.RecordBatch.from_arrays([group["node"].combine_chunks(), pa.array(alike.sum(axis=1))], names=["text_key", "links"])
+
+    found = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(counted, "text_key string, links long")
+    counts = found.groupBy("text_key").agg(F.sum("links").alias("links"))
+    return clusters.join(counts, "text_key", "left").withColumn("links", F.coalesce("links", F.lit(0)))
 
 
 def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -231,7 +269,7 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id") -> D
     A text that is NULL or has no words is alone in its class, with its own
     key, no links and no ``text_key``. Rows with equal texts share a class.
     """
-    texts = linked_texts(df, text, key)
+    texts = linked_texts(df, text, key).checkpoint()
     classes = texts.groupBy("cluster").agg(F.min("first_key").alias("class_id"))
     by_text = texts.join(classes, "cluster").select("text_key", "cluster", "class_id", "links")
     rows = df.select(F.col(key).alias("key"), F.when(F.col(text).rlike(r"[^ \t-\r]"), F.md5(text)).alias("text_key"))
@@ -252,7 +290,7 @@ def keep_one_of_each(df: DataFrame, text: str = "text", key: str = "doc_id") ->
     Of rows that repeat exactly, one stays. Rows whose text is NULL or has no
     words stay as they are.
     """
-    first = linked_texts(df, text, key).groupBy("cluster").agg(F.min(F.struct("first_key", "text_key")).alias("first"))
+    first = text_clusters(df, text, key)[0].groupBy("cluster").agg(F.min(F.struct("first_key", "text_key")).alias("first"))
     mark, place = "_row_" + "_".join(df.columns), "_place_" + "_".join(df.columns)
     chosen = first.select(row_key(F.col("first.text_key"), F.col("first.first_key")).alias(mark))
     has_words = F.coalesce(F.col(text).rlike(r"[^ \t-\r]"), F.lit(False))
@@ -266,7 +304,6 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
     Texts with a Jaccard similarity of 0.8 or more on five-word runs are
     linked; a class is all documents connected by links or equal texts.
-    n_links counts the other distinct texts linked to the document's text; it is
-    NULL in crowded groups, where membership is found without comparing all pairs.
+    n_links counts the other distinct texts linked to the document's text.
     """
     return near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "class_id", F.col("links").alias("n_links"))

@@ -78,7 +78,7 @@ def test_signatures_miss_almost_no_pair():
 
 
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
-    """Classes are those of comparing all pairs when a bucket takes many blocks."""
+    """Classes and numbers of links are those of comparing all pairs when a bucket takes many blocks."""
     texts = near_copies(3, 90)
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
     sets = {i: frozenset(zip(*[t.split()[k:] for k in range(5)])) for i, t in enumerate(texts)}
@@ -86,7 +86,8 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(linked_groups, "PIVOTS", 2)
     found = ngram_join.near_duplicates(df).collect()
     assert {r.doc_id: r.class_id for r in found} == components_of(sets)
-    assert any(r.links is None for r in found)
+    alike = lambda a, b: len(a & b) >= 0.8 * len(a | b)
+    assert {r.doc_id: r.links for r in found} == {i: len({texts[j] for j in sets if texts[j] != texts[i] and alike(sets[i], sets[j])}) for i in sets}
 
 
 def best_phrases(rows, least=10, best=2000):

@@ -106,7 +106,7 @@ def _links(rows):
 
 @pytest.mark.parametrize(("split_above", "block"), [(ngram_join.SPLIT_ABOVE, ngram_join.BLOCK), (100, 2)])
 def test_near_duplicates(spark, monkeypatch, split_above, block):
-    """Links and classes equal brute force; in buckets larger than a block, classes do and links aren't counted."""
+    """Links and classes equal brute force, also when buckets and clusters are larger than a block."""
     monkeypatch.setattr(ngram_join, "SPLIT_ABOVE", split_above)
     monkeypatch.setattr(ngram_join, "BLOCK", block)
     rows = _near_copies()
@@ -115,9 +115,7 @@ def test_near_duplicates(spark, monkeypatch, split_above, block):
     expected = [(k, keys[group[t]] if t in group else k, len(links.get(t, ()))) for k, t in rows]
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("links", F.lit("own"))
     got = ngram_join.near_duplicates(df).select("doc_id", "class_id", "links").collect()
-    crowded = {r.doc_id for r in got if r.links is None}
-    assert bool(crowded) == (block == 2)
-    assert sorted(repr(tuple(r)) for r in got) == sorted(repr((k, c, None if k in crowded else n)) for k, c, n in expected)
+    assert sorted(repr(tuple(r)) for r in got) == sorted(map(repr, expected))
     kept = ngram_join.keep_one_of_each(df)
     assert kept.columns == df.columns
     assert kept.count() == len(set(group.values())) + 2
