@@ -1,88 +1,66 @@
 """One alert for each landed order that has not shipped by its due date.
 
-The stream follows the lines that the order load appends. Each order with an
-overdue line has a state with a timer set to its alert day: the day after the due
-date, or the day its file landed if that is later. The clock is the latest landing
-of any file, also of files that brought nothing new, so it comes from the intake
-report. Only those landing times carry an event time. Lines carry none: Spark can
-never take them for late, in whatever order files arrive.
-
-A state remembers the line numbers it counted, so lines read again after a
-replayed write change nothing. Alerts are kept in a log by batch, of which an
-order's latest row counts; a batch written again replaces its own rows.
+The stream follows the lines that the order load appends, and keeps the overdue
+ones. An order's alert day is the day after its earliest due date, or the day its
+file landed if that is later. The clock is the latest landing of any file, also of
+files that brought nothing new, so it comes from the intake report. Each batch
+raises the alerts whose day has come since the batch before, and those of orders
+that got lines. Nothing is ever taken for late, in whatever order files arrive.
+
+An order's lines are told apart by their line numbers, so lines read again after a
+replayed write change nothing. Kept lines and alerts are stored by batch; a batch
+written again replaces its own rows. An order's latest alert counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kiln.functions import cleanse as C
 from kiln.functions import dates as D
 from kiln.sources.storage import path_exists
 from kiln.streaming.order_append import APPENDED_SCHEMA, INTAKE_SCHEMA, IntakeLayout, write_partition
 
-DAY_MS = 86_400_000
-
-#: After its alert an order is remembered for this long, for parts of its file that land later.
-KEEP_DAYS = 30
-
-# Days are counted from 1970-01-01.
-STATE = "due INT, landed INT, counted ARRAY<INT>, raised BOOLEAN"
-ALERT = "order_number STRING, due INT, alert INT, lines BIGINT"
-LOG = f"{ALERT}, batch_id BIGINT"
+# An overdue line, or a landing, which has only a clock. Days are counted from 1970-01-01.
+SEEN = "order_number STRING, due INT, landed INT, line_no INT, clock INT, batch_id BIGINT"
+LOG = "order_number STRING, due INT, alert INT, lines BIGINT, batch_id BIGINT"
 
 
 def alerts_path(layout: IntakeLayout) -> str:
     return f"{layout.root}/gold/overdue_order_alerts_log"
 
 
-def follow_order(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count an order's overdue lines of its earliest due date, and raise its alert when the day has come."""
-    due, landed, counted, raised = state.get if state.exists else (None, None, [], False)
-    if state.hasTimedOut and raised:
-        state.remove()
-        return
-    counted = set(counted)
-    for part in () if state.hasTimedOut else parts:
-        earliest = int(part["due"].min())
-        if due is None or earliest < due:
-            due, counted = earliest, set()
-        counted.update(part.loc[part["due"] == due, "line_no"].tolist())
-        landed = int(part["landed"].min()) if landed is None else min(landed, int(part["landed"].min()))
-    alert = max(due + 1, landed)
-    now = state.getCurrentWatermarkMs()
-    # A timer rings once the clock is past it, and the alert day begins with its first instant.
-    timer = alert * DAY_MS - 1
-    raised = state.hasTimedOut or timer <= now
-    state.update((due, landed, sorted(counted), raised))
-    state.setTimeoutTimestamp(max(now, 0) + KEEP_DAYS * DAY_MS if raised else timer)
-    if raised:
-        yield pd.DataFrame({"order_number": [key[0]], "due": [due], "alert": [alert], "lines": [len(counted)]})
+def seen_path(layout: IntakeLayout) -> str:
+    return f"{layout.root}/state/overdue_lines"
+
+
+def raise_batch(spark: SparkSession, layout: IntakeLayout, news: DataFrame, batch_id: int) -> None:
+    """Keep the overdue lines and landings of a batch, and raise the alerts that are due with it."""
+    write_partition(news, seen_path(layout), batch_id)
+    seen = spark.read.schema(SEEN).parquet(seen_path(layout)).filter(F.col("batch_id") <= batch_id)
+    clock = seen.agg(F.max("clock").alias("now"), F.coalesce(F.max(F.when(F.col("batch_id") < batch_id, F.col("clock"))), F.lit(0)).alias("before")).first()
+    by_due = seen.filter("order_number IS NOT NULL").groupBy("order_number", "due").agg(
+        F.min("landed").alias("landed"), F.size(F.collect_set("line_no")).cast("long").alias("lines"), F.max("batch_id").alias("latest")
+    )
+    orders = by_due.groupBy("order_number").agg(F.min(F.struct("due", "lines")).alias("first"), F.min("landed").alias("landed"), F.max("latest").alias("latest"))
+    alerts = orders.select("order_number", "first.due", F.greatest(F.col("first.due") + 1, "landed").alias("alert"), "first.lines", "latest")
+    news_of = (F.col("latest") == batch_id) | (F.col("alert") > F.lit(clock["before"]))
+    write_partition(alerts.filter((F.col("alert") <= F.lit(clock["now"])) & news_of).drop("latest"), alerts_path(layout), batch_id)
 
 
 def raise_alerts(spark: SparkSession, layout: IntakeLayout) -> None:
     """Follow all lines and landings not yet seen, raise the alerts whose day has come, then stop."""
     stream = lambda schema, path: spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path).filter("landed_at IS NOT NULL")
     overdue = stream(APPENDED_SCHEMA, layout.sales).filter("promised_dt IS NOT NULL AND (sls_ship_dt IS NULL OR sls_ship_dt > promised_dt)")
-    lines = overdue.select(
-        C.match_key("sls_ord_num").alias("order_number"),
-        F.unix_date("promised_dt").alias("due"),
-        F.unix_date(D.utc_date("landed_at")).alias("landed"),
-        "line_no",
-        F.lit(None).cast("timestamp").alias("clock"),
-    )
-    landings = stream(INTAKE_SCHEMA, layout.intake).select(F.col("landed_at").alias("clock"))
-    # The filter names the clock, so Spark applies it after the clock has been read from the landings.
-    timed = lines.unionByName(landings, allowMissingColumns=True).withWatermark("clock", "0 seconds").filter("clock IS NULL")
-    alerts = timed.groupBy("order_number").applyInPandasWithState(follow_order, ALERT, STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    landed = F.unix_date(D.utc_date("landed_at"))
+    lines = overdue.select(C.match_key("sls_ord_num").alias("order_number"), F.unix_date("promised_dt").alias("due"), landed.alias("landed"), "line_no")
+    landings = stream(INTAKE_SCHEMA, layout.intake).select(landed.alias("clock"))
     query = (
-        alerts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_partition(df, alerts_path(layout), batch_id))
+        lines.unionByName(landings, allowMissingColumns=True)
+        .writeStream.foreachBatch(partial(raise_batch, spark, layout))
         .option("checkpointLocation", f"{layout.root}/state/checkpoints/overdue_alerts")
         .trigger(availableNow=True)
         .start()
