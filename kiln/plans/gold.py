sales_as_of_run: sum order lines per customer once for all runs

Symptom: the report of past runs joined every order line to the customers of each run again, so shuffle reads grew with lines times runs.
Evidence: over the ten times sf0.1 tables, twelve joins each read the same 98 MB of shuffled lines, 1,173 of 3,165 MB, and took about 230 of 571 CPU seconds; the ERP tables were also read, spread and cleansed for each run.
Fix: lines that runs share are summed by customer id once, and each run gives its customer keys to those sums; cleansed ERP demographics and locations are stored once before the runs are published.
Effect: at 1 GB of input CPU 4114 -> 2866 s, shuffle 20.93 -> 20.40 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 4.79 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 18097 -> 11171 s, shuffle 128.99 -> 127.82 GB, spill 2.46 -> 0.00 GB, read 29.57 -> 26.58 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 777 -> 605 MB; with hot keys, at 1 GB of input CPU 3465 -> 2374 s, shuffle 18.43 -> 17.97 GB, spill 0.58 -> 0.00 GB, read 5.51 -> 5.01 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 773 -> 638 MB.

@@ -149,9 +149,12 @@ def lines_with_product_keys(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def with_customer_keys(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """``fact_sales`` from ``lines_with_product_keys``; unmatched lines keep NULL keys."""
+    """Rows with the surrogate key of their customer in place of ``customer_id``; unmatched rows keep NULL keys.
+
+    Given ``lines_with_product_keys``, the result is ``fact_sales``.
+    """
     cust = customers.select(C.match_key("customer_id").alias("_cust_key"), "customer_key")
-    return lookup_join(lines, cust, C.match_key("customer_id"), "_cust_key").select(*FACT_COLUMNS)
+    return lookup_join(lines, cust, C.match_key("customer_id"), "_cust_key").select(*["customer_key" if c == "customer_id" else c for c in lines.columns])
 
 
 def flat_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

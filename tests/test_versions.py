@@ -7,8 +7,8 @@ import datetime as dt
 import pytest
 
 from kiln.plans import key_repair as KR
-from kiln.plans.run_versions import fact_of_run, publish_runs, sales_by_country
-from kiln.sources.schemas import CUSTOMER_LOADS, RAW
+from kiln.plans.run_versions import LINES, fact_of_run, publish_runs, sales_by_country, sales_by_country_of_runs
+from kiln.sources.schemas import CUSTOMER_LOADS, GOLD, RAW
 from kiln.sources.versions import VersionedTables
 
 
@@ -90,3 +90,29 @@ def test_runs_share_order_lines_and_number_their_own_customers(spark, scratch):
     keys = [{r.order_number: r.customer_key for r in fact_of_run(store, day).collect()} for day in store.versions()]
     assert keys == [{"A": None, "B": 1}, {"A": 1, "B": 2}]
     assert len({str(store.folders(day)["fact_sales"]) for day in store.versions()}) == 1
+
+
+def test_runs_share_the_sums_of_their_lines(spark, scratch):
+    customer = "customer_key LONG, customer_id STRING, country STRING"
+    runs = {
+        "2014-12-01": [(1, "7", "France"), (2, "7", None), (3, None, "Italy")],
+        "2014-12-02": [(1, "5", "France"), (2, "6", "Spain"), (3, "7", "Italy")],
+        "2014-12-03": [],
+    }
+    rows = [("7 ", 10), ("7", None), ("5", None), (None, 3), (None, None), ("8", 4)]
+    lines = spark.createDataFrame(rows, "customer_id STRING, sales_amount INT")
+    store = VersionedTables(spark, scratch)
+    shared = {"fact_sales": store.write("fact_sales", lines)}
+    for day, found in runs.items():
+        store.publish(day, shared | {"dim_customers": store.write("dim_customers", spark.createDataFrame(found, customer))})
+    store.publish("2014-12-04", store.folders("2014-12-02") | {"fact_sales": store.write("fact_sales", lines.limit(0))})
+
+    report = sales_by_country_of_runs(store)
+    assert not [f for f in report.inputFiles() if "/fact_sales/" in f]  # the lines themselves are read before, once
+    expected = []
+    for day in store.versions():
+        assert store.read("fact_sales", LINES, day).count() in (0, len(rows))
+        by_line = sales_by_country(store.read("dim_customers", GOLD["dim_customers"], day), fact_of_run(store, day))
+        expected += [(dt.date.fromisoformat(day), *r) for r in by_line.collect()]
+    assert sorted(map(tuple, report.collect()), key=str) == sorted(expected, key=str)
+    assert (dt.date(2014, 12, 2), "France", 1, 1, None) in expected and (dt.date(2014, 12, 1), None, 1, 6, 17) in expected
