@@ -125,6 +125,31 @@ def test_bronze_load_counts_rejected_lines(spark, scratch, data_dir):
     assert report["erp_loc_a101"].row_count == loc + 1
 
 
+def test_bronze_load_reads_files_without_rejected_lines_once(spark, scratch, data_dir, monkeypatch):
+    files = _csv_files(spark, data_dir, os.path.join(scratch, "incoming"))
+    empty = os.path.join(scratch, "empty.csv")
+    with open(empty, "w") as fh:
+        fh.write("ID,CAT,SUBCAT,MAINTENANCE\n")
+    lines_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(_):
+        lines_read.add(1)
+        return True
+
+    read = L.read_extract
+    monkeypatch.setattr(L, "read_extract", lambda *args: (df := read(*args)).filter(seen(df.columns[0])))
+    store = _store(spark, scratch, "once")
+    L.record_bronze_load(spark, files | {"erp_px_cat_g1v2": empty}, store, 1)
+    history = {r.table_name: r for r in L.bronze_history(spark, store).collect()}
+    assert lines_read.value == sum(r.rows_loaded for r in history.values()) > 0
+    assert history["erp_px_cat_g1v2"].rows_loaded == 0
+    for table in RAW_TABLES:
+        assert history[table].table_rows == history[table].rows_loaded == store.read("bronze", table).count()
+        rejected = spark.read.parquet(f"{store.root}/bronze/_rejected/{table}/*")
+        assert rejected.columns == ["line", *L.RAW_COLUMNS[table]] and rejected.count() == 0
+
+
 def test_define_tables_is_repeatable(spark, scratch):
     from kiln.sources.schemas import GOLD, SILVER
 
