streaming_daily_order_totals: leave the full extract out of the stream

Symptom: the first run of the daily totals read every row of the full extract, although none of its rows can count.
Evidence: over the ten times sf0.1 tables, the stream's scan took in 8.0 million rows of the extract, which its filter on the landing time then dropped.
Fix: the stream reads only the folders of landed and repaired batches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1343 -> 1328 s, shuffle 6.34 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 5.85 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9141 -> 6035 s, shuffle 40.27 -> 40.27 GB, spill 0.12 -> 0.00 GB, read 39.46 -> 36.20 GB, longest task 318 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1454 -> 1261 s, shuffle 6.25 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 5.84 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -30,6 +30,9 @@ from kiln.functions import dates as D
 from kiln.sources.storage import path_exists
 from kiln.streaming.order_append import APPENDED_SCHEMA, IntakeLayout
 
+#: The folders of all batches but ``FULL_EXTRACT`` (-1). Repairs are numbered downwards from -2.
+LANDED_BATCHES = "batch_id={[0-9],-[2-9],-1[0-9]}*"
+
 
 def _log_path(layout: IntakeLayout) -> str:
     return f"{layout.root}/gold/daily_order_totals_log"
@@ -52,6 +55,7 @@ def _write_log(path: str, df: DataFrame, batch_id: int) -> None:
 def run_daily_totals(spark: SparkSession, layout: IntakeLayout, max_late_days: int = 30) -> None:
     """Fold every appended file not yet seen into the daily totals, then stop.
 
+    The full extract has no landing time, so none of it counts and it isn't read.
     A run reads all new files in one micro-batch. An append spreads its landing
     days over all its part files, so a watermark that moved between them would
     drop lines that count.
@@ -59,8 +63,8 @@ def run_daily_totals(spark: SparkSession, layout: IntakeLayout, max_late_days: i
     lines = (
         spark.readStream.schema(APPENDED_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .parquet(layout.sales)
-        .filter(F.col("landed_at").isNotNull())  # the full extract has no landing time
+        .parquet(f"{layout.sales}/{LANDED_BATCHES}")
+        .filter(F.col("landed_at").isNotNull())
     )
     landed_day = D.utc_date("landed_at")
     counted = lines.filter(
